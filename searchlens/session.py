@@ -40,9 +40,12 @@ def shared_dir(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share"
-        )
+        # The warehouse folder is where Spark keeps managed tables, so it is
+        # shared by every executor of the deployment as well.
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        root = root.rstrip("/") + "/_searchlens_work"
     return root.rstrip("/")
 
 

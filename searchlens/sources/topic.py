@@ -40,9 +40,11 @@ def read_landed_topic_stream(spark: SparkSession, folder: str, max_files_per_tri
     reader = spark.readStream.schema(schemas.TOPIC_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Landed files sit in one sub-folder per delivery; the glob is listed anew
+    # for every micro-batch.
+    return reader.parquet(f"{folder}/*")
 
 
 def read_landed_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy JSON lines landed as Parquet files, read as a stream."""
-    return spark.readStream.schema(schemas.LEGACY_LINE).parquet(folder)
+    return spark.readStream.schema(schemas.LEGACY_LINE).parquet(f"{folder}/*")
