@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 import math
 
 import numpy as np
@@ -9,6 +11,12 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
+from pyspark import cloudpickle
+
+# The UDFs below travel to Python workers by value, so workers need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
@@ -16,7 +24,7 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def normal_two_sided_p(z: pd.Series) -> pd.Series:
     """Two-sided p-value of a standard normal statistic: 2 (1 - Phi(|z|)) = erfc(|z| / sqrt 2).
 
