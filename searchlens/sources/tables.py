@@ -7,6 +7,7 @@ pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchlens import schemas
 
@@ -20,14 +21,30 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer tasks than there are cores.
+
+    JSON decoding is CPU-bound and runs in the scan's tasks. A table stored as
+    one large row group scans as a single task, so it is redistributed first; a
+    large table already scans as many tasks and is left alone, without an extra
+    shuffle. The optimizer would push the decoding filters through the exchange
+    back into the single scan task; a filter on the partition id cannot be
+    passed, so the decoding stays above the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores).where(F.spark_partition_id() >= F.lit(0))
+    return df
+
+
 def read_topic_records(spark: SparkSession, tables_dir: str, name: str = "event_log") -> DataFrame:
     """Topic records landed as Parquet, in the Kafka source's column layout."""
-    return _read(spark, table_path(tables_dir, name), schemas.TOPIC_RECORD)
+    return spread(_read(spark, table_path(tables_dir, name), schemas.TOPIC_RECORD))
 
 
 def read_legacy_lines(spark: SparkSession, tables_dir: str, name: str = "legacy_event_lines") -> DataFrame:
     """JSON lines of the older web client, one row per landed line."""
-    return _read(spark, table_path(tables_dir, name), schemas.LEGACY_LINE)
+    return spread(_read(spark, table_path(tables_dir, name), schemas.LEGACY_LINE))
 
 
 def read_shopper_profiles(spark: SparkSession, tables_dir: str, name: str = "shopper_profiles") -> DataFrame:
