@@ -162,40 +162,50 @@ def estimate_position_bias(
 
 # ------------------------------------------------------------ click probability
 
-# Pseudo-count of the prior mean in the smoothed per-user click rate.
-USER_PRIOR_WEIGHT = 20.0
+# Pseudo-count of the prior mean in every smoothed click rate.
+PRIOR_WEIGHT = 20.0
+CLICK_FEATURES = ("rankValue", "pageType", "appVersion", "hour", "userId")
 
 
 def _logit(p):
     return F.log(p / (F.lit(1.0) - p))
 
 
-def click_features(rows: DataFrame, train: DataFrame) -> DataFrame:
-    """Rows with the user's smoothed click log-odds from training rows.
+def encode_click_rates(rows: DataFrame, keys=CLICK_FEATURES) -> DataFrame:
+    """Each feature value replaced by its smoothed click log-odds from training rows.
 
-    Training rows leave their own label out of their user's rate, so the model
-    never sees a feature built from its own target.
+    rate = (clicks + m p0) / (rows + m) over training rows with that value, p0
+    the training click share. Training rows leave their own label out, so no
+    feature is built from its own target; a value never seen in training gets
+    p0. Every statistic is a grouped count joined back on its key.
     """
+    train = rows.where(F.col("_is_train"))
     p0 = train.select(F.avg(F.col("label"))).scalar()
-    users = train.groupBy("userId").agg(F.count(F.lit(1)).alias("_un"), F.sum("label").alias("_uc"))
-    j = rows.join(users, "userId", "left")
-    n = F.coalesce(F.col("_un"), F.lit(0)).cast("double") - F.when(F.col("_is_train"), F.lit(1.0)).otherwise(0.0)
-    c = F.coalesce(F.col("_uc"), F.lit(0)).cast("double") - F.when(F.col("_is_train"), F.col("label")).otherwise(0.0)
-    rate = (c + F.lit(USER_PRIOR_WEIGHT) * p0) / (n + F.lit(USER_PRIOR_WEIGHT))
-    return j.withColumn("userLogOdds", _logit(rate)).drop("_un", "_uc")
+    out = rows
+    own_n = F.when(F.col("_is_train"), F.lit(1.0)).otherwise(F.lit(0.0))
+    own_c = F.when(F.col("_is_train"), F.col("label")).otherwise(F.lit(0.0))
+    for key in keys:
+        stats = train.groupBy(key).agg(
+            F.count(F.lit(1)).cast("double").alias("_n"), F.sum("label").alias("_c")
+        )
+        out = out.join(stats, key, "left")
+        n = F.coalesce(F.col("_n"), F.lit(0.0)) - own_n
+        c = F.coalesce(F.col("_c"), F.lit(0.0)) - own_c
+        rate = (c + F.lit(PRIOR_WEIGHT) * p0) / (n + F.lit(PRIOR_WEIGHT))
+        out = out.withColumn(f"{key}LogOdds", _logit(rate)).drop("_n", "_c")
+    return out
 
 
 def click_probability(enriched: DataFrame, split_time: str) -> DataFrame:
     """Probability that a viewed result is clicked, trained before ``split_time``, scored after.
 
-    Features: rank, page type, app version and hour of day (one-hot; unseen
-    values get their own slot) and the user's smoothed click log-odds from
-    training rows. A logistic regression in Spark ML fits them; it is trained
-    and applied as distributed DataFrame stages.
+    Features are the smoothed click log-odds of the row's rank, page type, app
+    version, hour of day and user, counted on training rows only. A logistic
+    regression in Spark ML combines them; fitting and scoring are distributed
+    DataFrame stages.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     split = F.to_timestamp(F.lit(split_time))
@@ -204,24 +214,16 @@ def click_probability(enriched: DataFrame, split_time: str) -> DataFrame:
         F.coalesce(F.col("rank"), F.lit(0)).alias("rankValue"),
         F.coalesce(F.col("pageType"), F.lit("(none)")).alias("pageType"),
         F.coalesce(F.col("appVersion"), F.lit("(none)")).alias("appVersion"),
-        "userId",
+        F.coalesce(F.col("userId"), F.lit("(guest)")).alias("userId"),
         F.hour("recordedAt").alias("hour"),
         F.col("isClicked").cast("double").alias("label"),
         (F.col("recordedAt") < split).alias("_is_train"),
     )
-    train_rows = rows.where(F.col("_is_train"))
-    feats = click_features(rows, train_rows)
-    train, test = feats.where(F.col("_is_train")), feats.where(~F.col("_is_train"))
-    stages = [
-        StringIndexer(inputCols=["pageType", "appVersion"], outputCols=["_page", "_ver"], handleInvalid="keep"),
-        OneHotEncoder(
-            inputCols=["rankValue", "_page", "_ver", "hour"],
-            outputCols=["_rank_v", "_page_v", "_ver_v", "_hour_v"],
-            handleInvalid="keep",
-        ),
-        VectorAssembler(inputCols=["_rank_v", "_page_v", "_ver_v", "_hour_v", "userLogOdds"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-3, maxIter=100),
-    ]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
+    feats = encode_click_rates(rows)
+    assembler = VectorAssembler(inputCols=[f"{k}LogOdds" for k in CLICK_FEATURES], outputCol="features")
+    feats = assembler.transform(feats)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-4, maxIter=100).fit(
+        feats.where(F.col("_is_train"))
+    )
+    scored = model.transform(feats.where(~F.col("_is_train")))
     return scored.select("id", vector_to_array("probability")[1].alias("probability"))
