@@ -46,3 +46,12 @@ def flat_events_of_type(lines: DataFrame, event_type: str = schemas.CLICK) -> Da
     return parse_flat_lines(lines, [event_type]).select(
         "source_file", "line_no", "id", "searchId", "productId", "recordedAt", "userId"
     )
+
+
+def flat_event_counts(lines: DataFrame, length: str = "1 minute") -> DataFrame:
+    """Legacy lines per window of their time and inline type (case kept; no type is one group)."""
+    f = json_fields(lines, ("type", "recordedAt")).where(F.col("time").isNotNull())
+    w = F.window("time", length)
+    return f.groupBy(w.alias("w"), "type").agg(F.count(F.lit(1)).alias("count")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "type", "count"
+    )

@@ -29,26 +29,22 @@ ROUNDS = 6
 def _grid_log_likelihoods(hist: DataFrame, t0: float, dt: float, m0: float, dm: float) -> list[tuple]:
     """Beta-binomial log-likelihood at GRID x GRID priors in one distributed pass.
 
-    Point (i, j) has log strength t0 + i dt and logit mean m0 + j dm. Each
-    histogram row contributes to every point through a ``transform`` over the
-    grid index; ``posexplode`` and a grouped sum add the contributions per point
-    with partial aggregation. Only GRID * GRID sums reach the driver.
+    Point k = (i, j) has log strength t0 + i dt and logit mean m0 + j dm. Every
+    histogram row is repeated once per grid point by exploding the point index
+    (a generator over a fixed-size sequence), so the likelihood term is an
+    ordinary code-generated expression; a grouped sum with partial aggregation
+    adds the terms per point. Only GRID * GRID sums reach the driver.
     """
     v, c, w = F.col("v").cast("double"), F.col("c").cast("double"), F.col("w").cast("double")
-
-    def contribution(k):
-        t = F.lit(t0) + F.floor(k / GRID).cast("double") * F.lit(dt)
-        m = F.lit(m0) + (k % GRID).cast("double") * F.lit(dm)
-        strength = F.exp(t)
-        mean = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-        a = strength * mean
-        b = strength - a
-        return w * (log_gamma(c + a) + log_gamma(v - c + b) - log_gamma(v + a + b)
-                    - log_gamma(a) - log_gamma(b) + log_gamma(a + b))
-
-    points = F.sequence(F.lit(0), F.lit(GRID * GRID - 1))
-    per_point = hist.select(F.posexplode(F.transform(points, contribution)).alias("k", "ll"))
-    sums = per_point.groupBy("k").agg(F.sum("ll").alias("ll")).collect()
+    rows = hist.select("v", "c", "w", F.explode(F.sequence(F.lit(0), F.lit(GRID * GRID - 1))).alias("k"))
+    t = F.lit(t0) + F.floor(F.col("k") / GRID).cast("double") * F.lit(dt)
+    m = F.lit(m0) + (F.col("k") % GRID).cast("double") * F.lit(dm)
+    rows = rows.withColumn("_s", F.exp(t)).withColumn("_a", F.col("_s") / (F.lit(1.0) + F.exp(-m)))
+    a, strength = F.col("_a"), F.col("_s")
+    b = strength - a
+    term = w * (log_gamma(c + a) + log_gamma(v - c + b) - log_gamma(v + a + b)
+                - log_gamma(a) - log_gamma(b) + log_gamma(strength))
+    sums = rows.groupBy("k").agg(F.sum(term).alias("ll")).collect()
     return [(r["k"] // GRID, r["k"] % GRID, r["ll"]) for r in sums]
 
 

@@ -70,6 +70,11 @@ def flat_events_of_type(spark: SparkSession, tables_dir: str, event_type: str =
     return legacy.flat_events_of_type(inputs.legacy_lines(spark, tables_dir), event_type)
 
 
+def flat_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy flat lines per one-minute window and inline type (batch backfill of the stream)."""
+    return legacy.flat_event_counts(inputs.legacy_lines(spark, tables_dir))
+
+
 def typed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All typed topic events with eventType, payload fields as columns, one parse."""
     env = inputs.envelopes(spark, tables_dir).where(F.col("eventType").isin(*schemas.EVENT_TYPES))

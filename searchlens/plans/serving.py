@@ -38,12 +38,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # ---------------------------------------------------------------- daily metrics
 
 
-def compute_search_metrics(envelopes: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Daily metrics with subtotals (levels 0-3) from decoded envelopes and profiles."""
+def compute_search_metrics(
+    envelopes: DataFrame, profiles: DataFrame, enriched: DataFrame | None = None
+) -> DataFrame:
+    """Daily metrics with subtotals (levels 0-3) from decoded envelopes and profiles.
+
+    ``enriched`` may be given when the attributed results were already built
+    (the serving job writes them once and reads them back).
+    """
     searches = decode.decode_searches(envelopes)
-    results = decode.decode_results(envelopes)
     inter = decode.decode_interactions(envelopes)
-    enriched = attribution.enrich_results(results, inter)
+    if enriched is None:
+        enriched = attribution.enrich_results(decode.decode_results(envelopes), inter)
     intervals = dimensions.country_intervals(profiles)
     s = metrics.distinct_searches(searches, "results", "userId", "pageType", "appVersion")
     s = attribution.flag_successful_searches(s, inter)
@@ -71,10 +77,12 @@ def run_search_metrics(
     1. Validate records; failures go to ``quarantine_path`` with their reason
        (metrics still use every decodable record, as the metric definitions say).
     2. Decode envelopes once and drop repeated deliveries; the result is written
-       to ``work_dir`` so the three typed branches read columnar data instead of
-       parsing JSON three times.
-    3. Enrich, attach country, compute metrics by dimension and roll them up.
-    4. Write partitioned by date, replacing only the dates written.
+       to ``work_dir`` so later steps read columnar data instead of parsing JSON
+       again.
+    3. Attribute interactions to results once and write the enriched results
+       (one row per result with its flags) to ``work_dir``.
+    4. Attach country, compute metrics by dimension and roll them up.
+    5. Write partitioned by date, replacing only the dates written.
     """
     use_utc(spark)
     _, failed = quality.quarantine_bad_records(records)
@@ -82,7 +90,11 @@ def run_search_metrics(
     decoded = f"{work_dir}/envelopes"
     decode.decode_envelopes(records).distinct().write.mode("overwrite").parquet(decoded)
     envelopes = spark.read.parquet(decoded)
-    out = compute_search_metrics(envelopes, profiles)
+    enriched_path = f"{work_dir}/enriched_results"
+    attribution.enrich_results(decode.decode_results(envelopes), decode.decode_interactions(envelopes)).write.mode(
+        "overwrite"
+    ).parquet(enriched_path)
+    out = compute_search_metrics(envelopes, profiles, spark.read.parquet(enriched_path))
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_path)
     return spark.read.parquet(table_path).select(*METRIC_COLUMNS)
 

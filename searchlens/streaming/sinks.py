@@ -84,3 +84,19 @@ def read_windowed_records(records: DataFrame, value_schema: str) -> DataFrame:
         F.col("_v.window.end").alias("window_end"),
         *[F.col(f"_v.{c}").alias(c) for c in others],
     )
+
+
+def print_all_available(df: DataFrame, checkpoint: str | None = None, rows: int = 20) -> None:
+    """Process everything available now, print it to the console, and stop."""
+    w = df.writeStream.format("console").option("numRows", rows).option("truncate", "false").outputMode("append")
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    w.trigger(availableNow=True).start().awaitTermination()
+
+
+def print_until_stopped(df: DataFrame, checkpoint: str | None = None, rows: int = 20) -> StreamingQuery:
+    """Tail a stream to the console with the default trigger; returns the running query."""
+    w = df.writeStream.format("console").option("numRows", rows).option("truncate", "false").outputMode("append")
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    return w.start()
