@@ -175,12 +175,47 @@ def product_ctr_in_window(rows: DataFrame) -> DataFrame:
     )
 
 
+def ideal_dcg_binary(relevant: Column) -> Column:
+    """IDCG of a search with ``relevant`` results of gain 1: sum of 1 / log2(i + 1), i = 1..k.
+
+    With 0/1 gains the ideal order needs only the count, so no sort is needed.
+    """
+    return F.aggregate(
+        F.sequence(F.lit(1), F.greatest(relevant.cast("int"), F.lit(1))),
+        F.lit(0.0),
+        lambda acc, i: acc + F.when(i <= relevant, F.lit(1.0) / F.log2(i.cast("double") + 1.0)).otherwise(0.0),
+    )
+
+
+def _click_ndcg_searches(enriched: DataFrame, length: str, extra_first=()) -> DataFrame:
+    """Click-relevance nDCG per search in one grouped aggregation, without sorting."""
+    rows = enriched.where(
+        F.col("recordedAt").isNotNull() & F.col("searchId").isNotNull() & F.col("rank").isNotNull()
+    )
+    rel = click_relevance(rows)
+    firsts = [F.min_by(F.col(c), F.struct(F.col("recordedAt"), F.col("id"))).alias(c) for c in extra_first]
+    per = rows.groupBy("searchId").agg(
+        F.min("recordedAt").alias("firstAt"),
+        F.sum(rel / _discount(F.col("rank"))).alias("dcg"),
+        F.sum(rel).alias("_relevant"),
+        *firsts,
+    )
+    w = F.window(F.col("firstAt"), length)
+    per = per.withColumn("_w", w).withColumn("window_start", F.col("_w.start")).withColumn(
+        "window_end", F.col("_w.end")
+    ).drop("_w")
+    per = per.withColumn("idcg", ideal_dcg_binary(F.col("_relevant"))).withColumn(
+        "idcg", F.when(F.col("_relevant") > 0, F.col("idcg")).otherwise(F.lit(0.0))
+    )
+    return per.drop("_relevant").withColumn("ndcg", F.when(F.col("idcg") > 0, F.col("dcg") / F.col("idcg")))
+
+
 def ndcg_searches(enriched: DataFrame, relevance: str = "click", length: str = DAY, extra_first=()) -> DataFrame:
     """Per-search nDCG rows (searchId, window, dcg, idcg, ndcg) for either relevance mode."""
-    rows = _search_windows(enriched, length)
     if relevance == "click":
-        return ndcg_per_search(rows, click_relevance(rows), extra_first)
+        return _click_ndcg_searches(enriched, length, extra_first)
     if relevance == "ctr":
+        rows = _search_windows(enriched, length)
         ctr = product_ctr_in_window(rows)
         # The CTR table has one row per (window, product): it is an aggregate and
         # adaptive execution broadcasts it when small, or splits hot products.

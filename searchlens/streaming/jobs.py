@@ -17,7 +17,7 @@ from searchlens import schemas
 from searchlens.functions.time import HORIZON, within_horizon
 from searchlens.operators import decode, legacy
 from searchlens.operators.attribution import FLAGS
-from searchlens.operators.metrics import count_if
+from searchlens.operators.metrics import count_if, ideal_dcg_binary
 from searchlens.functions.stats import safe_ratio
 
 WATERMARK = "1 minute"
@@ -149,18 +149,6 @@ def success_rate(
     )
 
 
-def ideal_dcg_binary(relevant: F.Column) -> F.Column:
-    """IDCG of a search with ``relevant`` results of gain 1: sum of 1 / log2(i + 1), i = 1..k.
-
-    With 0/1 gains the ideal order needs only the count, so no sort is needed.
-    """
-    return F.aggregate(
-        F.sequence(F.lit(1), F.greatest(relevant.cast("int"), F.lit(1))),
-        F.lit(0.0),
-        lambda acc, i: acc + F.when(i <= relevant, F.lit(1.0) / F.log2(i.cast("double") + 1.0)).otherwise(0.0),
-    )
-
-
 def ndcg(enriched: DataFrame, gap: str = "10 seconds", length: str = WINDOW) -> DataFrame:
     """Mean click-relevance nDCG per window, chained after ``enrich_results``.
 
