@@ -300,8 +300,9 @@ def search_funnel_counts(searches: DataFrame, enriched: DataFrame, flagged: Data
         count_if(F.col("isAddedToCart")).alias("addedToCart"),
         count_if(F.col("isPurchased")).alias("purchased"),
     )
-    ok = flagged.select("id", "recordedAt", "results", "successful")
-    out = base.join(per, "id", "left").join(ok, ["id", "recordedAt", "results"], "left")
+    # Success is known per (id, time); results may be NULL, so it is no join key.
+    ok = flagged.groupBy("id", "recordedAt").agg(F.bool_or("successful").alias("successful"))
+    out = base.join(per, "id", "left").join(ok, ["id", "recordedAt"], "left")
     return out.select(
         "id",
         "recordedAt",

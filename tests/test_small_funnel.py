@@ -99,3 +99,22 @@ def test_flags_survive_repartitioning(parts):
 def test_ctr_is_a_share(parts):
     out = metrics.click_through_rate(parts[4], "1 minute").where(F.col("ctr").isNotNull())
     assert all(0.0 <= r.ctr <= 1.0 for r in out.collect())
+
+
+def test_search_funnel_counts_with_unreadable_results(spark):
+    from tests.events import at, envelope
+
+    values = [
+        envelope("ProductSearch", {"id": "q1", "results": "2", "recordedAt": at(1)}, at(1)),
+        envelope("ProductResult", {"id": "x1", "searchId": "q1", "productId": "p", "rank": 1, "recordedAt": at(2)}, at(2)),
+        envelope("ProductPurchase", {"id": "b", "searchId": "q1", "productId": "p", "recordedAt": at(30)}, at(30)),
+        envelope("ProductSearch", {"id": "q2", "results": 1, "recordedAt": "x"}, "x"),
+    ]
+    env = decode.decode_envelopes(topic_table(spark, values))
+    s = decode.decode_searches(env)
+    inter = decode.decode_interactions(env)
+    enriched = attribution.enrich_results(decode.decode_results(env), inter)
+    flagged = attribution.flag_successful_searches(metrics.distinct_searches(s, "results"), inter)
+    got = {r.id: (r.results, r.resultEvents, r.purchased, r.successful)
+           for r in metrics.search_funnel_counts(s, enriched, flagged).collect()}
+    assert got == {"q1": (None, 1, 1, True), "q2": (1, 0, 0, False)}
