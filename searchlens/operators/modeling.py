@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.special import log_gamma
+from searchlens.session import parallelism
 from searchlens.functions.stats import safe_ratio
 
 # ------------------------------------------------------------ beta-binomial prior
@@ -59,7 +60,7 @@ def fit_beta_prior(counts: DataFrame):
     """
     spark = counts.sparkSession
     hist = counts.groupBy(F.col("viewed").alias("v"), F.col("clicked").alias("c")).agg(F.count(F.lit(1)).alias("w"))
-    hist = hist.repartition(spark.sparkContext.defaultParallelism).cache()
+    hist = hist.repartition(parallelism(spark)).cache()
     try:
         pooled = hist.select((F.sum(F.col("w") * F.col("c")) / F.sum(F.col("w") * F.col("v"))).alias("p")).first()["p"]
         pooled = min(max(pooled, 1e-6), 1 - 1e-6)

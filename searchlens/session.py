@@ -38,7 +38,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            root = None
     if not root:
         # The warehouse folder is where Spark keeps managed tables, so it is
         # shared by every executor of the deployment as well.
@@ -52,3 +55,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/searchlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Number of cores the jobs can use at once (the cluster's default parallelism)."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return int(spark.conf.get("spark.default.parallelism", None) or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens import schemas
+from searchlens.session import parallelism
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -31,8 +32,12 @@ def spread(df: DataFrame) -> DataFrame:
     back into the single scan task; a filter on the partition id cannot be
     passed, so the decoding stays above the exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    cores = parallelism(df.sparkSession)
+    try:
+        tasks = df.rdd.getNumPartitions()
+    except Exception:  # no RDD view of the plan (Spark Connect): leave the scan as it is
+        return df
+    if tasks < cores:
         return df.repartition(cores).where(F.spark_partition_id() >= F.lit(0))
     return df
 

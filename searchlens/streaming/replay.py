@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from searchlens.session import parallelism
+
 # Builds and starts the queries on the streaming input; it gets the trigger to use.
 QueryStarter = Callable[[DataFrame, dict], "StreamingQuery | list[StreamingQuery]"]
 
@@ -64,7 +66,7 @@ def replay(
     slices = arrival_slices(spark, table, t, step)
     # The folder must exist before the file source starts watching it.
     table.limit(0).write.mode("append").parquet(f"{folder}/slice-00000")
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    partitions = state_partitions or parallelism(spark)
 
     def start(trigger: dict) -> list[StreamingQuery]:
         # Started queries copy the session settings, so the override is local.

@@ -83,3 +83,31 @@ def test_stream_enrichment_agrees_with_batch(spark, sf0001):
         assert (~s[flag] | b.loc[s.index, flag]).all(), flag
     # Nearly every result is emitted: only the last minutes may be held back.
     assert len(s) >= 0.95 * len(b)
+
+
+@pytest.mark.parametrize(
+    "stream_job,batch_job,counts",
+    [
+        ("stream_zero_result_rate", "zero_result_rate", ["searches", "zeroResultSearches"]),
+        ("stream_success_rate", "success_rate", ["searches", "successful"]),
+        ("stream_click_through_rate", "click_through_rate", ["results", "viewed", "clicked"]),
+    ],
+)
+def test_stream_rates_bounded_by_batch(spark, sf0001, stream_job, batch_job, counts):
+    s = getattr(streams, stream_job)(spark, sf0001).toPandas()
+    b = getattr(batch, batch_job)(spark, sf0001, "1 minute").toPandas()
+    assert not s["window_start"].duplicated().any()
+    merged = s.merge(b, on="window_start", how="left", suffixes=("", "_batch"))
+    for c in counts:
+        assert (merged[c] <= merged[f"{c}_batch"]).all(), c
+    # Most windows come out whole: late data is rare.
+    exact = (merged[counts[0]] == merged[f"{counts[0]}_batch"]).mean()
+    assert exact > 0.9
+
+
+def test_stream_ndcg_is_a_mean_in_range(spark, sf0001):
+    s = streams.stream_ndcg(spark, sf0001).toPandas()
+    assert len(s) > 0 and not s["window_start"].duplicated().any()
+    scored = s[s["ndcg"].notna()]
+    assert scored["ndcg"].between(0, 1).all()
+    assert (s["scored"] <= s["searches"]).all()
