@@ -23,6 +23,10 @@ from searchlens.session import parallelism
 QueryStarter = Callable[[DataFrame, dict], "StreamingQuery | list[StreamingQuery]"]
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _as_list(started) -> list[StreamingQuery]:
     return list(started) if isinstance(started, (list, tuple)) else [started]
 
@@ -53,13 +57,16 @@ def replay(
     time_col: str = "timestamp",
     step: timedelta = timedelta(days=1),
     state_partitions: int | None = None,
+    state_store: str | None = ROCKSDB,
 ) -> None:
     """Feed ``table`` slice by slice into a query built on ``read_stream(folder)``.
 
     Rows without an arrival time go with the first slice. ``state_partitions``
     (default: the cluster's default parallelism) fixes the shuffle and state
     store partitions of the query; it is recorded in the checkpoint at the
-    first start and kept by every restart.
+    first start and kept by every restart. ``state_store`` is the state store
+    provider class (RocksDB by default: join and window state lives off the JVM
+    heap and is checkpointed incrementally).
     """
     folder = f"{work_dir}/input"
     t = F.col(time_col)
@@ -68,14 +75,23 @@ def replay(
     table.limit(0).write.mode("append").parquet(f"{folder}/slice-00000")
     partitions = state_partitions or parallelism(spark)
 
+    overrides = {"spark.sql.shuffle.partitions": str(partitions)}
+    if state_store:
+        overrides[STATE_STORE_KEY] = state_store
+
     def start(trigger: dict) -> list[StreamingQuery]:
-        # Started queries copy the session settings, so the override is local.
-        before = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        # Started queries copy the session settings, so the overrides are local.
+        before = {k: spark.conf.get(k, None) for k in overrides}
+        for k, v in overrides.items():
+            spark.conf.set(k, v)
         try:
             return _as_list(start_query(read_stream(folder), trigger))
         finally:
-            spark.conf.set("spark.sql.shuffle.partitions", before)
+            for k, v in before.items():
+                if v is None:
+                    spark.conf.unset(k)
+                else:
+                    spark.conf.set(k, v)
 
     queries = start({"processingTime": "0 seconds"})
     try:
