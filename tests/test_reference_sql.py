@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from searchlens.plans import batch
+from searchlens.plans import batch, serving
 from searchlens.plans.reference_sql import reference_sql
 from tests.frames import rows_of, spark_rows
 
@@ -25,7 +25,8 @@ def duck(folder: str):
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 def test_job_equals_reference_sql(spark, data_root, name, sample):
     folder = f"{data_root}/{sample}"
-    df = getattr(batch, name)(spark, folder)
+    job = getattr(batch, name, None) or getattr(serving, name)
+    df = job(spark, folder)
     cols = df.columns
     sql = reference_sql()[name]
     expected = duck(folder).execute(f'SELECT {", ".join(chr(34) + c + chr(34) for c in cols)} FROM ({sql})').fetchall()
