@@ -276,3 +276,38 @@ def test_ranker_significance(spark, sf001):
         assert r.rankerA < r.rankerB
         if r.z is not None and not math.isnan(r.z):
             assert abs(r.pValue - math.erfc(abs(r.z) / math.sqrt(2))) < 1e-12
+
+
+def test_encode_round_trip_whole_table(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from searchlens.operators import decode
+
+    enc = batch.encode_events(spark, sf001)
+    assert enc.select("key").distinct().count() == enc.count()
+    records = enc.select(F.col("value").cast("binary").alias("value"))
+    env = decode.decode_envelopes(records)
+    for decoder, original in [
+        (decode.decode_searches, batch.decode_searches(spark, sf001)),
+        (decode.decode_results, batch.decode_results(spark, sf001)),
+        (decode.decode_interactions, batch.decode_interactions(spark, sf001)),
+    ]:
+        want = original.where("id is not null and recordedAt is not null").distinct()
+        got = decoder(env)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_archive_reads_back_archived_rows(spark, sf001):
+    archived = serving.archive_events(spark, sf001)
+    env = batch.decode_envelopes(spark, sf001).where("eventType is not null and recordedAt is not null")
+    assert archived.count() == env.count()
+    assert archived.drop("date").exceptAll(env).count() == 0
+
+
+def test_unified_events_one_row_per_source_and_id(spark, sf001):
+    u = serving.unify_event_sources(spark, sf001).toPandas()
+    assert not u.duplicated(["source", "id"]).any()
+    assert u["recordedAt"].notna().all() and u["id"].notna().all()
+    assert set(u["source"]) == {"topic", "legacy"}
+    assert set(u.loc[u["source"] == "legacy", "eventType"]) <= {
+        "ProductSearch", "ProductResult", "ProductView", "ProductClick", "ProductPurchase"}
