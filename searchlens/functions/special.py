@@ -1,68 +1,27 @@
-"""Digamma and trigamma as built-in column expressions (Spark has no gamma family).
+"""Log-gamma as a built-in column expression (Spark has no gamma-family function).
 
-psi(x) = psi(x + 6) - sum_{i<6} 1 / (x + i), and psi(x + 6) comes from the
-asymptotic series, accurate to about 1e-12 for arguments of 6 and more; the
-trigamma function follows the same pattern. Everything stays inside whole-stage
-code generation. The numpy twins evaluate the same formulas on the driver for
-a few scalars.
+log Gamma(x) = log Gamma(x + 6) - sum_{i<6} log(x + i), and log Gamma(x + 6)
+comes from the Stirling series, accurate to about 1e-12 for arguments of 6 and
+more. Everything stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SHIFT = 6
+_HALF_LOG_TWO_PI = 0.5 * math.log(2 * math.pi)
 
 
-def _digamma_asymptotic(x):
-    inv = 1.0 / x
-    inv2 = inv * inv
-    series = inv2 * (1 / 12 - inv2 * (1 / 120 - inv2 * (1 / 252 - inv2 * (1 / 240 - inv2 * (5 / 660)))))
-    return -0.5 * inv - series
-
-
-def _trigamma_asymptotic(x):
-    inv = 1.0 / x
-    inv2 = inv * inv
-    return inv + inv2 / 2 + inv * inv2 * (1 / 6 - inv2 * (1 / 30 - inv2 * (1 / 42 - inv2 * (1 / 30))))
-
-
-def digamma(x: Column) -> Column:
-    """Digamma of a positive DOUBLE column."""
-    shifted = x + F.lit(float(_SHIFT))
-    head = sum((F.lit(1.0) / (x + F.lit(float(i))) for i in range(_SHIFT)), F.lit(0.0))
-    return F.log(shifted) + _digamma_asymptotic(shifted) - head
-
-
-def trigamma(x: Column) -> Column:
-    """Trigamma of a positive DOUBLE column."""
-    shifted = x + F.lit(float(_SHIFT))
-    head = sum((F.lit(1.0) / ((x + F.lit(float(i))) * (x + F.lit(float(i)))) for i in range(_SHIFT)), F.lit(0.0))
-    return _trigamma_asymptotic(shifted) + head
-
-
-def digamma_np(x) -> np.ndarray:
-    x = np.asarray(x, dtype="float64")
-    shifted = x + _SHIFT
-    head = sum(1.0 / (x + i) for i in range(_SHIFT))
-    return np.log(shifted) + _digamma_asymptotic(shifted) - head
-
-
-def trigamma_np(x) -> np.ndarray:
-    x = np.asarray(x, dtype="float64")
-    shifted = x + _SHIFT
-    head = sum(1.0 / ((x + i) * (x + i)) for i in range(_SHIFT))
-    return _trigamma_asymptotic(shifted) + head
-
-
-def _log_gamma_stirling(z):
-    """Stirling series of log Gamma(z), accurate for z >= 6 (works on Columns and floats)."""
-    inv = 1.0 / z
+def _log_gamma_stirling(z: Column) -> Column:
+    """Stirling series of log Gamma(z), accurate for z >= 6."""
+    inv = F.lit(1.0) / z
     inv2 = inv * inv
-    series = inv * (1 / 12 - inv2 * (1 / 360 - inv2 * (1 / 1260 - inv2 * (1 / 1680))))
-    return (z - 0.5) * F.log(z) - z + 0.5 * float(np.log(2 * np.pi)) + series
+    series = inv * (F.lit(1 / 12) - inv2 * (F.lit(1 / 360) - inv2 * (F.lit(1 / 1260) - inv2 * F.lit(1 / 1680))))
+    return (z - F.lit(0.5)) * F.log(z) - z + F.lit(_HALF_LOG_TWO_PI) + series
 
 
 def log_gamma(x: Column) -> Column:

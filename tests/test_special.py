@@ -1,0 +1,17 @@
+"""The log-gamma expression against Python's math.lgamma."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import functions as F
+
+from searchlens.functions.special import log_gamma
+
+
+def test_log_gamma_matches_python(spark):
+    xs = [1e-3, 0.1, 0.5, 1.0, 2.5, 5.9, 6.0, 10.0, 123.4, 1e5, 1e8]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = [r[0] for r in df.select(log_gamma(F.col("x"))).collect()]
+    for x, g in zip(xs, got):
+        assert abs(g - math.lgamma(x)) <= 1e-9 * max(1.0, abs(math.lgamma(x)))
