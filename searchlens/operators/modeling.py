@@ -24,7 +24,7 @@ from searchlens.functions.stats import safe_ratio
 MAX_PRIOR_STRENGTH = 1e7
 MIN_PRIOR_STRENGTH = 1e-2
 GRID = 21
-ROUNDS = 6
+ROUNDS = 9
 
 
 def _grid_log_likelihoods(hist: DataFrame, t0: float, dt: float, m0: float, dm: float) -> list[tuple]:

@@ -1,4 +1,4 @@
--- Decoded topic records for DuckDB, shared by the reference queries below.
+-- Decoded topic records for DuckDB, shared by the SQL checks of the jobs beside this file.
 -- envelopes: one row per event_log record (key, eventType, payload, recordedAt, ts, partition, offset).
 -- typed: every envelope's payload parsed with the fields of all event types.
 WITH raw AS (

@@ -1,4 +1,4 @@
-"""Fixed schemas of the wire format, the event payloads and the reference tables.
+"""Fixed schemas of the wire format, the event payloads and the lookup tables.
 
 Schemas are always applied on read, never inferred: inference scans the data,
 and a dirty record could change a column's type from one run to the next.

@@ -1,4 +1,4 @@
-"""Readers for the raw inputs and the reference tables, always with fixed schemas."""
+"""Readers for the raw inputs and the lookup tables, always with fixed schemas."""
 
 from searchlens.sources.tables import (
     read_legacy_lines,
