@@ -211,12 +211,11 @@ def test_approximations_within_allowance(spark, sf001, frames):
 
 
 def test_lag_quantiles_rank_error(spark, sf001):
-    env = batch.decode_envelopes(spark, sf001)
     from searchlens.operators import quality
     from searchlens.plans import inputs
+
     d = quality.ingestion_delays(inputs.envelopes(spark, sf001, keep=["timestamp"])).toPandas()
     q = batch.approx_ingestion_lag_quantiles(spark, sf001).toPandas().set_index("date")
-    assert env is not None
     for day, g in d.groupby("date"):
         v = g["delaySeconds"]
         n = len(v)

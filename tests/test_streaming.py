@@ -6,7 +6,6 @@ import datetime as dt
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from searchlens.plans import batch, streams
 from searchlens.session import new_work_dir
