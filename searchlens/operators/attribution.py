@@ -46,10 +46,12 @@ def flag_results(
     interaction of its type has the result's keys and a time in
     [result time, result time + horizon]. Results with a NULL key or time skip
     the join and get all flags false; NULL keys would otherwise pile into one
-    shuffle partition.
+    shuffle partition. The join emits at most one row per matching interaction.
     """
     result_cols = results.columns
-    res = results.where(F.col("id").isNotNull())
+    # Copies collapse before the join, in a partial aggregate per task: a record
+    # delivered many times must not multiply the join's output.
+    res = results.where(F.col("id").isNotNull()).distinct()
     types = sorted(set(flags.values()))
     inter = interactions.where(F.col("eventType").isin(*types) & _keyed(interactions)).select(
         F.col("searchId").alias("_sid"),
@@ -65,11 +67,11 @@ def flag_results(
     )
     joined = keyed.join(inter, cond, "left")
     # Grouping keys include searchId and productId, so this aggregate reuses the
-    # join's hash partitioning; it also collapses repeated deliveries.
+    # join's hash partitioning.
     flagged = joined.groupBy(*result_cols).agg(
         *[F.coalesce(F.bool_or(F.col("_type") == t), F.lit(False)).alias(name) for name, t in flags.items()]
     )
-    unkeyed = res.where(~_keyed(res)).distinct().select(
+    unkeyed = res.where(~_keyed(res)).select(
         *result_cols, *[F.lit(False).alias(name) for name in flags]
     )
     return flagged.unionByName(unkeyed)
@@ -124,7 +126,11 @@ def flag_successful_searches(searches: DataFrame, interactions: DataFrame, horiz
 
 def first_click_delays(results: DataFrame, interactions: DataFrame, horizon: str = HORIZON) -> DataFrame:
     """Clicked results with the seconds from the result to its earliest attributed click."""
-    res = results.where(F.col("id").isNotNull() & _keyed(results)).select("id", "searchId", "productId", "recordedAt")
+    res = (
+        results.where(F.col("id").isNotNull() & _keyed(results))
+        .select("id", "searchId", "productId", "recordedAt")
+        .distinct()
+    )
     clicks = interactions.where((F.col("eventType") == schemas.CLICK) & _keyed(interactions)).select(
         F.col("searchId").alias("_sid"), F.col("productId").alias("_pid"), F.col("recordedAt").alias("_t")
     )

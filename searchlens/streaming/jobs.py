@@ -81,6 +81,9 @@ def enrich_results(records: DataFrame, watermark: str = WATERMARK, horizon: str
     """
     env = watermarked_envelopes(records, watermark)
     res = _typed(env, [schemas.RESULT], schemas.RESULT_FIELDS).where(F.col("id").isNotNull()).drop("eventType")
+    # Repeated deliveries of a result are dropped before the join; copies share
+    # the event time, so this state expires with the watermark.
+    res = res.dropDuplicates(["id", EVENT_TIME])
     inter = _typed(env, schemas.INTERACTION_TYPES, ("searchId", "productId")).select(
         F.col("searchId").alias("_sid"),
         F.col("productId").alias("_pid"),
