@@ -118,3 +118,19 @@ def test_search_funnel_counts_with_unreadable_results(spark):
     got = {r.id: (r.results, r.resultEvents, r.purchased, r.successful)
            for r in metrics.search_funnel_counts(s, enriched, flagged).collect()}
     assert got == {"q1": (None, 1, 1, True), "q2": (1, 0, 0, False)}
+
+
+def test_many_copies_of_one_result(spark):
+    from tests.events import at, envelope
+
+    # One result delivered 300 times and clicked 300 times, plus a clean one.
+    result = envelope("ProductResult", {"id": "hot", "searchId": "s", "productId": "p", "rank": 1, "recordedAt": at(0)}, at(0))
+    other = envelope("ProductResult", {"id": "cold", "searchId": "s", "productId": "q", "rank": 2, "recordedAt": at(0)}, at(0))
+    clicks = [envelope("ProductClick", {"id": f"c{i}", "searchId": "s", "productId": "p", "recordedAt": at(1 + i / 10)},
+                       at(1 + i / 10)) for i in range(300)]
+    env = decode.decode_envelopes(topic_table(spark, [result] * 300 + [other] + clicks))
+    enriched = attribution.enrich_results(decode.decode_results(env), decode.decode_interactions(env))
+    rows = {r.id: (r.isClicked, r.isViewed) for r in enriched.collect()}
+    assert rows == {"hot": (True, False), "cold": (False, False)}
+    first = {r.searchId + r.productId: r.events for r in attribution.first_event_per_result(decode.decode_interactions(env)).collect()}
+    assert first == {"sp": 300}
