@@ -162,6 +162,8 @@ def estimate_position_bias(
 # Pseudo-count of the prior mean in every smoothed click rate.
 PRIOR_WEIGHT = 20.0
 CLICK_FEATURES = ("rankValue", "pageType", "appVersion", "hour", "userId")
+# Training rows lose weight by exp(-age / RECENCY_DAYS) before the scored period.
+RECENCY_DAYS = 3.0
 
 
 def _logit(p):
@@ -193,13 +195,14 @@ def encode_click_rates(rows: DataFrame, keys=CLICK_FEATURES) -> DataFrame:
     return out
 
 
-def click_probability(enriched: DataFrame, split_time: str) -> DataFrame:
+def click_probability(enriched: DataFrame, split_time: str, decay_days: float = RECENCY_DAYS) -> DataFrame:
     """Probability that a viewed result is clicked, trained before ``split_time``, scored after.
 
     Features are the smoothed click log-odds of the row's rank, page type, app
     version, hour of day and user, counted on training rows only. A logistic
-    regression in Spark ML combines them; fitting and scoring are distributed
-    DataFrame stages.
+    regression in Spark ML combines them, with training rows weighted by
+    exp(-age / decay_days) so that the days just before the scored period count
+    most; fitting and scoring are distributed DataFrame stages.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
@@ -215,12 +218,12 @@ def click_probability(enriched: DataFrame, split_time: str) -> DataFrame:
         F.hour("recordedAt").alias("hour"),
         F.col("isClicked").cast("double").alias("label"),
         (F.col("recordedAt") < split).alias("_is_train"),
+        F.exp(-(F.unix_timestamp(split) - F.unix_timestamp("recordedAt")) / F.lit(86400.0 * decay_days)).alias("_w"),
     )
     feats = encode_click_rates(rows)
     assembler = VectorAssembler(inputCols=[f"{k}LogOdds" for k in CLICK_FEATURES], outputCol="features")
     feats = assembler.transform(feats)
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-4, maxIter=100).fit(
-        feats.where(F.col("_is_train"))
-    )
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="_w", regParam=1e-4, maxIter=100)
+    model = lr.fit(feats.where(F.col("_is_train")))
     scored = model.transform(feats.where(~F.col("_is_train")))
     return scored.select("id", vector_to_array("probability")[1].alias("probability"))

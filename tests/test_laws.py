@@ -256,6 +256,7 @@ def test_click_model_beats_rank(spark, sf001, frames):
         return (r[pos].sum() - npos * (npos + 1) / 2) / (npos * nneg)
 
     assert auc(j["probability"].to_numpy()) >= auc(-j["rank"].to_numpy()) - 0.01
+    assert abs(j["probability"].mean() - y.mean()) <= 0.02
 
 
 def test_position_bias_is_normalized(spark, sf001):
