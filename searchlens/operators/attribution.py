@@ -4,9 +4,10 @@ A view, click, cart addition or purchase credits a result when it names the same
 (searchId, productId) and happens within the horizon after the result, both ends
 included. The joins are equi-joins on those keys with the time range as an extra
 condition, so Spark plans a shuffle (or runtime broadcast) hash/sort-merge join
-rather than a nested loop. The reduction to one row per result groups by columns
-that contain the join keys, which lets it reuse the join's partitioning: each side
-is shuffled once.
+rather than a nested loop. Result copies collapse first (a partial aggregate in
+every task, so even a record delivered millions of times costs one row per task),
+and the reduction to one row per result groups by columns that contain the join
+keys, which lets it reuse the join's partitioning instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ FLAGS = {
     "isAddedToCart": schemas.CART,
     "isPurchased": schemas.PURCHASE,
 }
-KEYS = ("searchId", "productId")
-
 
 def _keyed(df: DataFrame, time_col: str = "recordedAt") -> F.Column:
     return F.col("searchId").isNotNull() & F.col("productId").isNotNull() & F.col(time_col).isNotNull()

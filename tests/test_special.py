@@ -15,3 +15,14 @@ def test_log_gamma_matches_python(spark):
     got = [r[0] for r in df.select(log_gamma(F.col("x"))).collect()]
     for x, g in zip(xs, got):
         assert abs(g - math.lgamma(x)) <= 1e-9 * max(1.0, abs(math.lgamma(x)))
+
+
+def test_two_sided_p_matches_python(spark):
+    from searchlens.functions.stats import normal_two_sided_p
+
+    zs = [0.0, 1e-6, 0.5, -1.0, 1.959963985, 3.0, 4.2426, 4.25, -5.5, 8.0, 12.0, 40.0]
+    df = spark.createDataFrame([(z,) for z in zs], "z double")
+    got = [r[0] for r in df.select(normal_two_sided_p(F.col("z"))).collect()]
+    for z, g in zip(zs, got):
+        want = math.erfc(abs(z) / math.sqrt(2))
+        assert abs(g - want) <= 1e-14 + 1e-10 * want, (z, g, want)
