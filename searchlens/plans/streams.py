@@ -148,7 +148,7 @@ def stream_flat_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_flat_event_counts")
     out, ck = f"{work}/output", f"{work}/checkpoint"
     lines = tables.read_legacy_lines(spark, tables_dir)
-    landed = F.to_timestamp(F.regexp_extract("source_file", r"dt=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    landed = F.try_to_timestamp(F.regexp_extract("source_file", r"dt=(\d{4}-\d{2}-\d{2})", 1), F.lit("yyyy-MM-dd"))
     lines = lines.withColumn("_landed", landed)
 
     def start(stream, trigger):
