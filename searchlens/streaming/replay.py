@@ -58,6 +58,7 @@ def replay(
     step: timedelta = timedelta(days=1),
     state_partitions: int | None = None,
     state_store: str | None = ROCKSDB,
+    restart_every: int | None = None,
 ) -> None:
     """Feed ``table`` slice by slice into a query built on ``read_stream(folder)``.
 
@@ -66,7 +67,9 @@ def replay(
     store partitions of the query; it is recorded in the checkpoint at the
     first start and kept by every restart. ``state_store`` is the state store
     provider class (RocksDB by default: join and window state lives off the JVM
-    heap and is checkpointed incrementally).
+    heap and is checkpointed incrementally). With ``restart_every`` the queries
+    are stopped and started again from their checkpoints after every that many
+    slices, as after a failure.
     """
     folder = f"{work_dir}/input"
     t = F.col(time_col)
@@ -102,6 +105,10 @@ def replay(
             table.where(in_slice).write.mode("append").parquet(f"{folder}/slice-{i:05d}")
             for q in queries:
                 q.processAllAvailable()
+            if restart_every and i % restart_every == 0:
+                for q in queries:
+                    q.stop()
+                queries = start({"processingTime": "0 seconds"})
     finally:
         for q in queries:
             q.stop()

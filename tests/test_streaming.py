@@ -15,7 +15,7 @@ from searchlens.streaming.replay import replay
 from tests.events import envelope, at, topic_table, ts
 
 
-def _run_counts(spark, values, arrival, step):
+def _run_counts(spark, values, arrival, step, restart_every=None):
     work = new_work_dir(spark, "test-stream-counts")
     out, ck = f"{work}/out", f"{work}/ck"
 
@@ -23,7 +23,8 @@ def _run_counts(spark, values, arrival, step):
         return sinks.start_topic_sink(sinks.windowed_records(jobs.event_counts(stream)), ck, path=out, trigger=trigger)
 
     table = topic_table(spark, values, arrival)
-    replay(spark, table, lambda f: read_landed_topic_stream(spark, f), start, work, step=step)
+    replay(spark, table, lambda f: read_landed_topic_stream(spark, f), start, work, step=step,
+           restart_every=restart_every)
     rows = sinks.read_windowed_records(spark.read.schema("key string, value string").parquet(out), "eventType string, count bigint")
     return {r.window_start: r["count"] for r in rows.collect()}, rows
 
@@ -110,3 +111,13 @@ def test_stream_ndcg_is_a_mean_in_range(spark, sf0001):
     scored = s[s["ndcg"].notna()]
     assert scored["ndcg"].between(0, 1).all()
     assert (s["scored"] <= s["searches"]).all()
+
+
+def test_restarts_lose_and_repeat_nothing(spark):
+    seconds = [5, 20, 65, 70, 130, 200, 250, 310, 330, 400, 460, 520]
+    arrival = list(range(len(seconds)))
+    plain, _ = _run_counts(spark, _views(seconds), arrival, dt.timedelta(seconds=2))
+    restarted, rows = _run_counts(spark, _views(seconds), arrival, dt.timedelta(seconds=2), restart_every=1)
+    assert restarted == plain
+    keys = [r.window_start for r in rows.collect()]
+    assert len(keys) == len(set(keys))
