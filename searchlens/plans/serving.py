@@ -265,3 +265,26 @@ def land_metric_records(spark: SparkSession, records: DataFrame, table_path: str
         rows = rows.join(landed, cond, "left_anti")
     rows.select(*LANDED_COLUMNS).write.mode("append").partitionBy("date").parquet(table_path)
     return spark.read.parquet(table_path).select(*LANDED_COLUMNS)
+
+
+def start_metric_landing(
+    records: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    replay_horizon: str = "1 day",
+    trigger: dict | None = None,
+):
+    """Land a stream of metric records into a date-partitioned table, dropping replays.
+
+    A record whose (window_start, eventType) was landed before is dropped; the
+    deduplication state of a window is kept for ``replay_horizon`` after the
+    newest window seen, and records of windows older than that are late and
+    dropped as well, so no group is ever landed twice. The file sink commits
+    each micro-batch once, so a restart from ``checkpoint`` adds no rows.
+    """
+    rows = parse_metric_records(records).withWatermark("window_start", replay_horizon)
+    rows = rows.dropDuplicates(["window_start", "eventType"]).select(*LANDED_COLUMNS)
+    w = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format("parquet")
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.partitionBy("date").option("path", table_path).start()

@@ -311,3 +311,14 @@ def test_unified_events_one_row_per_source_and_id(spark, sf001):
     assert set(u["source"]) == {"topic", "legacy"}
     assert set(u.loc[u["source"] == "legacy", "eventType"]) <= {
         "ProductSearch", "ProductResult", "ProductView", "ProductClick", "ProductPurchase"}
+
+
+def test_archive_rewrite_replaces_dates(spark, sf0001):
+    from searchlens.plans import inputs
+
+    work = new_work_dir(spark, "test-archive")
+    env = inputs.envelopes(spark, sf0001)
+    serving.write_archive(env, f"{work}/a", f"{work}/q")
+    first = serving.read_archive(spark, f"{work}/a").count()
+    serving.write_archive(env, f"{work}/a", f"{work}/q")
+    assert serving.read_archive(spark, f"{work}/a").count() == first
