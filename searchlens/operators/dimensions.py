@@ -86,11 +86,13 @@ def with_country(events: DataFrame, intervals: DataFrame, user_col: str = "userI
 def ranker_of(df: DataFrame, releases: DataFrame, version_col: str = "appVersion") -> DataFrame:
     """Adds ``ranker`` by exact appVersion match; unknown or NULL versions get NULL.
 
-    The releases table is a short list of application versions; it is
-    broadcast.
+    The releases table is normally a short list of application versions. It is
+    not hinted: the planner broadcasts it only while its measured size stays
+    under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks
+    that at run time) and shuffles both sides on the version otherwise.
     """
     r = releases.select(F.col("app_version").alias("_ver"), F.col("ranker"))
-    return df.join(F.broadcast(r), df[version_col] == r["_ver"], "left").drop("_ver")
+    return df.join(r, df[version_col] == r["_ver"], "left").drop("_ver")
 
 
 def ctr_significance(comparison: DataFrame) -> DataFrame:
