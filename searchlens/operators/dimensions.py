@@ -5,13 +5,15 @@ or before the event. Profile versions become validity intervals
 [updated_at, next updated_at) first, so each event matches exactly one interval
 in an equi-join on the user id with a range condition; there is no
 events-times-versions blow-up, and a hot user (a crawler) only skews the event
-side of the join, which adaptive execution splits.
+side of the join, which adaptive execution splits. Guest events (NULL user) are
+spread over tasks by a hash instead of all landing on the NULL key's task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from searchlens.functions.stats import normal_two_sided_p, safe_ratio
 
@@ -69,18 +71,29 @@ def country_intervals(profiles: DataFrame) -> DataFrame:
 
 
 def with_country(events: DataFrame, intervals: DataFrame, user_col: str = "userId", time_col: str = "recordedAt") -> DataFrame:
-    """Adds ``country`` valid for the event's user at the event's time (NULL if none)."""
+    """Adds ``country`` valid for the event's user at the event's time (NULL if none).
+
+    Guest events (NULL user) can be a large share of all events, and a shuffle
+    join sends every NULL key to the same task. They get a join key spread by a
+    hash of the whole row instead; the ``isNotNull`` term keeps them from ever
+    matching, so they come out with a NULL country as before.
+    """
     iv = intervals.select(
         F.col("user_id").alias("_uid"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
         F.col("country").alias("_country"),
     )
-    t = events[time_col]
+    hashable = [events[f.name] for f in events.schema.fields if not isinstance(f.dataType, MapType)]
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*hashable).cast("string"))
+    ev = events.withColumn("_ukey", F.coalesce(F.col(user_col), spread))
+    t = ev[time_col]
     cond = (
-        (events[user_col] == iv["_uid"])
+        (ev["_ukey"] == iv["_uid"])
+        & ev[user_col].isNotNull()
         & (iv["_from"] <= t)
         & (iv["_to"].isNull() | (t < iv["_to"]))
     )
-    return events.join(iv, cond, "left").drop("_uid", "_from", "_to").withColumnRenamed("_country", "country")
+    joined = ev.join(iv, cond, "left").drop("_ukey", "_uid", "_from", "_to")
+    return joined.withColumnRenamed("_country", "country")
 
 
 def ranker_of(df: DataFrame, releases: DataFrame, version_col: str = "appVersion") -> DataFrame:
