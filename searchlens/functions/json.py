@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object.
+def parse_object(text: Column, schema: DataType) -> Column:
+    """``text`` parsed with a struct or map schema; NULL unless it is one complete JSON object.
 
-    ``json_object_keys`` returns NULL for NULL, empty text, scalars, arrays,
-    cut-off objects and text behind a byte-order mark.
+    The parser stops at the end of the first object and would ignore what follows.
+    Inside brackets it has to find the end of the list, so text behind the object is an
+    error and a second object makes a list of two. Single quotes are not JSON.
     """
-    return F.json_object_keys(text).isNotNull()
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, F.when(F.rtrim(text).endswith("}"), listed[0]))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is one complete JSON object, false otherwise and for NULL."""
+    return parse_object(text, MapType(StringType(), StringType())).isNotNull()
 
 
 def json_text(binary_or_text: Column) -> Column:

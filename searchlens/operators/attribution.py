@@ -43,9 +43,9 @@ def flag_results(
     ``results`` are typed result rows (copies allowed: they collapse here) and
     ``interactions`` typed interaction rows with eventType. A flag is true when an
     interaction of its type has the result's keys and a time in
-    [result time, result time + horizon]. Results with a NULL key or time skip
-    the join and get all flags false; NULL keys would otherwise pile into one
-    shuffle partition. The join emits at most one row per matching interaction.
+    [result time, result time + horizon]. Results with a NULL key match nothing;
+    they are joined on their own id instead, as NULL keys would pile into one
+    shuffle partition. Copies of an interaction collapse before the join too.
     """
     result_cols = results.columns
     # Copies collapse before the join, in a partial aggregate per task: a record
@@ -57,23 +57,24 @@ def flag_results(
         F.col("productId").alias("_pid"),
         F.col("eventType").alias("_type"),
         F.col("recordedAt").alias("_t"),
-    )
-    keyed = res.where(_keyed(res))
+    ).distinct()
+    has_keys = F.col("searchId").isNotNull() & F.col("productId").isNotNull()
+    res = res.withColumn("_has_keys", has_keys).withColumn("_skey", F.when(has_keys, F.col("searchId")).otherwise(F.col("id")))
+    res = res.withColumn("_pkey", F.coalesce("productId", F.lit("")))
     cond = (
-        (keyed["searchId"] == inter["_sid"])
-        & (keyed["productId"] == inter["_pid"])
-        & within_horizon(inter["_t"], keyed["recordedAt"], horizon)
-    )
-    joined = keyed.join(inter, cond, "left")
-    # Grouping keys include searchId and productId, so this aggregate reuses the
-    # join's hash partitioning.
-    flagged = joined.groupBy(*result_cols).agg(
-        *[F.coalesce(F.bool_or(F.col("_type") == t), F.lit(False)).alias(name) for name, t in flags.items()]
+        (res["_skey"] == inter["_sid"])
+        & (res["_pkey"] == inter["_pid"])
+        & res["_has_keys"]
+        & within_horizon(inter["_t"], res["recordedAt"], horizon)
     )
-    unkeyed = res.where(~_keyed(res)).select(
-        *result_cols, *[F.lit(False).alias(name) for name in flags]
+    # The grouping columns include the join keys, so this aggregate reuses the join's
+    # hash partitioning.
+    return (
+        res.join(inter, cond, "left")
+        .groupBy("_skey", "_pkey", *result_cols)
+        .agg(*[F.coalesce(F.bool_or(F.col("_type") == t), F.lit(False)).alias(name) for name, t in flags.items()])
+        .drop("_skey", "_pkey")
     )
-    return flagged.unionByName(unkeyed)
 
 
 def enrich_results(results: DataFrame, interactions: DataFrame, horizon: str = HORIZON) -> DataFrame:
@@ -132,7 +133,7 @@ def first_click_delays(results: DataFrame, interactions: DataFrame, horizon: str
     )
     clicks = interactions.where((F.col("eventType") == schemas.CLICK) & _keyed(interactions)).select(
         F.col("searchId").alias("_sid"), F.col("productId").alias("_pid"), F.col("recordedAt").alias("_t")
-    )
+    ).distinct()
     cond = (
         (res["searchId"] == clicks["_sid"])
         & (res["productId"] == clicks["_pid"])

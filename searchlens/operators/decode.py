@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens import schemas
+from searchlens.functions.json import parse_object
 from searchlens.functions.time import format_event_time, parse_event_time
 
 
@@ -24,7 +25,7 @@ def decode_envelopes(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     topic, partition, offset and timestamp are dropped unless named in ``keep``.
     ``recordedAt`` is parsed from its wire text, NULL when unreadable.
     """
-    env = F.from_json(F.col("value").cast("string"), schemas.ENVELOPE).alias("_env")
+    env = parse_object(F.col("value").cast("string"), schemas.ENVELOPE).alias("_env")
     return records.select(*keep, env).select(
         *keep,
         F.col("_env.key").alias("key"),
@@ -51,7 +52,7 @@ def parse_payloads(envelopes: DataFrame, fields: Iterable[str], keep: Iterable[s
     own ``recordedAt``, not the envelope's.
     """
     keep = list(keep)
-    parsed = envelopes.select(*keep, F.from_json("payload", schemas.PAYLOAD).alias("_p"))
+    parsed = envelopes.select(*keep, parse_object(F.col("payload"), schemas.PAYLOAD).alias("_p"))
     return parsed.select(*keep, *_payload_columns("_p", fields))
 
 

@@ -19,8 +19,8 @@ from searchlens.functions.stats import normal_two_sided_p, safe_ratio
 
 
 def clean_country(country) -> F.Column:
-    """Trim, upper-case, NULL when empty."""
-    c = F.upper(F.trim(country))
+    """Without white space around it, in upper case; NULL when empty."""
+    c = F.upper(F.regexp_replace(country, r"(?U)^\s+|\s+$", ""))
     return F.when(c != "", c)
 
 

@@ -6,8 +6,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from searchlens import schemas
+from searchlens.functions.json import parse_object
 from searchlens.functions.time import parse_event_time
 
 JSON_FIELD_NAMES = ("type", "id", "searchId", "recordedAt")
@@ -19,7 +21,7 @@ def json_fields(lines: DataFrame, names: Iterable[str] = JSON_FIELD_NAMES) -> Da
     The line is read as map<string,string>: numbers come back as their text and
     nested objects or arrays as JSON text. ``time`` is recordedAt parsed.
     """
-    m = F.from_json(F.col("value"), "map<string,string>").alias("_m")
+    m = parse_object(F.col("value"), MapType(StringType(), StringType())).alias("_m")
     lookups = [F.col("_m")[n].alias(n) for n in names]
     out = lines.select("source_file", "line_no", m).select("source_file", "line_no", *lookups)
     if "recordedAt" in names:
@@ -32,7 +34,7 @@ def parse_flat_lines(lines: DataFrame, types: Iterable[str]) -> DataFrame:
 
     Lines that are not objects, lack type or use the envelope format drop out.
     """
-    f = lines.select("source_file", "line_no", F.from_json(F.col("value"), schemas.FLAT_RECORD).alias("_f"))
+    f = lines.select("source_file", "line_no", parse_object(F.col("value"), schemas.FLAT_RECORD).alias("_f"))
     f = f.where(F.col("_f.type").isin(*types))
     cols = [F.col("_f.type").alias("eventType")]
     for field in schemas.PAYLOAD.fieldNames():

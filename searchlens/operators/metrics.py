@@ -123,7 +123,7 @@ def _search_windows(enriched: DataFrame, length: str) -> DataFrame:
     A search belongs to the window of its earliest result.
     """
     rows = enriched.where(
-        F.col("recordedAt").isNotNull() & F.col("searchId").isNotNull() & F.col("rank").isNotNull()
+        F.col("recordedAt").isNotNull() & F.col("searchId").isNotNull() & (F.col("rank") >= 1)
     )
     by_search = Window.partitionBy("searchId")
     first = F.min("recordedAt").over(by_search)
@@ -190,7 +190,7 @@ def ideal_dcg_binary(relevant: Column) -> Column:
 def _click_ndcg_searches(enriched: DataFrame, length: str, extra_first=()) -> DataFrame:
     """Click-relevance nDCG per search in one grouped aggregation, without sorting."""
     rows = enriched.where(
-        F.col("recordedAt").isNotNull() & F.col("searchId").isNotNull() & F.col("rank").isNotNull()
+        F.col("recordedAt").isNotNull() & F.col("searchId").isNotNull() & (F.col("rank") >= 1)
     )
     rel = click_relevance(rows)
     firsts = [F.min_by(F.col(c), F.struct(F.col("recordedAt"), F.col("id"))).alias(c) for c in extra_first]

@@ -9,78 +9,66 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlens.functions.special import log_gamma
-from searchlens.session import parallelism
 from searchlens.functions.stats import safe_ratio
 
 # ------------------------------------------------------------ beta-binomial prior
 
-# Search box of the prior: strength alpha + beta from 1e-2 to MAX_PRIOR_STRENGTH.
-# A maximum on the upper edge means the likelihood has no finite maximum: the
-# counts are no more spread out than binomial ones.
-MAX_PRIOR_STRENGTH = 1e7
-MIN_PRIOR_STRENGTH = 1e-2
-GRID = 21
-ROUNDS = 9
 
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """ln Gamma of positive numbers: Stirling's series after a shift by eight."""
+    shift = sum(np.log(x + k) for k in range(8))
+    y = x + 8
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
-def _grid_log_likelihoods(hist: DataFrame, t0: float, dt: float, m0: float, dm: float) -> list[tuple]:
-    """Beta-binomial log-likelihood at GRID x GRID priors in one distributed pass.
 
-    Point k = (i, j) has log strength t0 + i dt and logit mean m0 + j dm. Every
-    histogram row is repeated once per grid point by exploding the point index
-    (a generator over a fixed-size sequence), so the likelihood term is an
-    ordinary code-generated expression; a grouped sum with partial aggregation
-    adds the terms per point. Only GRID * GRID sums reach the driver.
-    """
-    v, c, w = F.col("v").cast("double"), F.col("c").cast("double"), F.col("w").cast("double")
-    rows = hist.select("v", "c", "w", F.explode(F.sequence(F.lit(0), F.lit(GRID * GRID - 1))).alias("k"))
-    t = F.lit(t0) + F.floor(F.col("k") / GRID).cast("double") * F.lit(dt)
-    m = F.lit(m0) + (F.col("k") % GRID).cast("double") * F.lit(dm)
-    rows = rows.withColumn("_s", F.exp(t)).withColumn("_a", F.col("_s") / (F.lit(1.0) + F.exp(-m)))
-    a, strength = F.col("_a"), F.col("_s")
-    b = strength - a
-    term = w * (log_gamma(c + a) + log_gamma(v - c + b) - log_gamma(v + a + b)
-                - log_gamma(a) - log_gamma(b) + log_gamma(strength))
-    sums = rows.groupBy("k").agg(F.sum(term).alias("ll")).collect()
-    return [(r["k"] // GRID, r["k"] % GRID, r["ll"]) for r in sums]
+def _histogram(counts: DataFrame, value: F.Column) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values and their numbers of products; there are at most about the root of their sum."""
+    rows = counts.groupBy(value.cast("double").alias("x")).count().toPandas()
+    return rows["x"].to_numpy(), rows["count"].to_numpy(np.float64)
 
 
 def fit_beta_prior(counts: DataFrame):
     """Maximum-likelihood Beta(alpha, beta) prior of per-product CTRs.
 
-    ``counts`` has one row per product with ``viewed`` >= 1 and ``clicked``.
-    The products are first reduced to a histogram of (views, clicks) pairs.
-    A grid over (log strength, logit mean) is searched and zoomed in around the
-    best point ROUNDS times. Returns (alpha, beta), or (None, None) when the
-    best strength is the largest allowed one.
+    ``counts`` has one row per product with ``viewed`` >= 1 and ``clicked``. The
+    likelihood is a sum over clicks, over views without click and over views, so three
+    one-dimensional histograms hold all it needs. Returns (alpha, beta), or (None, None)
+    without a finite maximum: the counts are then no more spread out than binomial ones.
     """
-    spark = counts.sparkSession
-    hist = counts.groupBy(F.col("viewed").alias("v"), F.col("clicked").alias("c")).agg(F.count(F.lit(1)).alias("w"))
-    hist = hist.repartition(parallelism(spark)).cache()
-    try:
-        pooled = hist.select((F.sum(F.col("w") * F.col("c")) / F.sum(F.col("w") * F.col("v"))).alias("p")).first()["p"]
-        pooled = min(max(pooled, 1e-6), 1 - 1e-6)
-        t_lo, t_hi = math.log(MIN_PRIOR_STRENGTH), math.log(MAX_PRIOR_STRENGTH)
-        m_mid = math.log(pooled / (1 - pooled))
-        m_lo, m_hi = m_mid - 4.0, m_mid + 4.0
-        best = None
-        for _ in range(ROUNDS):
-            dt, dm = (t_hi - t_lo) / (GRID - 1), (m_hi - m_lo) / (GRID - 1)
-            i, j, _ll = max(_grid_log_likelihoods(hist, t_lo, dt, m_lo, dm), key=lambda x: x[2])
-            best = (t_lo + i * dt, m_lo + j * dm)
-            if best[0] >= math.log(MAX_PRIOR_STRENGTH) - 1e-9:
-                return None, None
-            t_lo, t_hi = max(best[0] - 2 * dt, math.log(MIN_PRIOR_STRENGTH)), min(best[0] + 2 * dt, math.log(MAX_PRIOR_STRENGTH))
-            m_lo, m_hi = best[1] - 2 * dm, best[1] + 2 * dm
-        strength = math.exp(best[0])
-        mean = 1.0 / (1.0 + math.exp(-best[1]))
-        return strength * mean, strength * (1 - mean)
-    finally:
-        hist.unpersist()
+    v, c = F.col("viewed").cast("double"), F.col("clicked").cast("double")
+    views, clicks = counts.agg(F.sum(v), F.sum(c)).first()
+    if not clicks or clicks == views:
+        return None, None
+    p = clicks / views
+    excess = counts.agg(F.sum(c * (c - 1) / p + (v - c) * (v - c - 1) / (1 - p) - v * (v - 1))).first()[0]
+    if excess <= 0:
+        return None, None
+    parts = [_histogram(counts, x) for x in (c, v - c, v)]
+
+    def likelihood(log_strength: float, logit: float) -> float:
+        strength = math.exp(log_strength)
+        alpha = strength / (1 + math.exp(-logit))
+        total = 0.0
+        for (x, n), prior, sign in zip(parts, (alpha, strength - alpha, strength), (1, 1, -1)):
+            total += sign * float(n @ (_log_gamma(x + prior) - _log_gamma(np.array([prior]))))
+        return total
+
+    # Step along the axes and diagonals to the best neighbour; halve the step at a peak.
+    at, step = (math.log(10.0), math.log(p / (1 - p))), 1.0
+    best = likelihood(*at)
+    while step > 1e-7:
+        near = [(at[0] + i * step, at[1] + j * step) for i in (-1, 0, 1) for j in (-1, 0, 1) if i or j]
+        top, where = max((likelihood(*x), x) for x in near)
+        if top > best:
+            best, at = top, where
+        else:
+            step /= 2
+    strength, mean = math.exp(at[0]), 1 / (1 + math.exp(-at[1]))
+    return strength * mean, strength * (1 - mean)
 
 
 def smoothed_ctr(product_counts: DataFrame) -> DataFrame:
@@ -104,56 +92,43 @@ def smoothed_ctr(product_counts: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ position bias
 
 
-def estimate_position_bias(
-    spark: SparkSession, enriched: DataFrame, work_dir: str, iterations: int = 15
-) -> DataFrame:
-    """Examination probability per rank by expectation-maximization of a position-based click model.
+def estimate_position_bias(enriched: DataFrame) -> DataFrame:
+    """How much more or less likely a rank is examined than rank 1, apart from relevance.
+
+    A click needs an examined rank and a relevant product: P(click) = examination(rank) *
+    relevance(product). Within one product, the ratio of click rates at two ranks is then
+    the ratio of their examination. Each rank is compared with the one before it over the
+    products shown at both, pooled by the Mantel-Haenszel estimator, which stays right
+    when most products are shown a few times only. The ratios multiply up from rank 1.
 
-    P(click) = theta[rank] * gamma[product]: a result is clicked when its rank
-    is examined and the product is relevant. The fit runs on counts per
-    (rank, product). theta has one value per rank (a few numbers, kept on the
-    driver as a literal map); gamma has one row per product and stays in Spark,
-    written to ``work_dir`` every iteration to cut the lineage.
+    ``relativeExamination`` is NULL from the first rank without comparable clicks on.
+    Ranks below 1 are left out.
     """
     stats = (
-        enriched.where(F.col("rank").isNotNull() & F.col("productId").isNotNull())
+        enriched.where((F.col("rank") >= 1) & F.col("productId").isNotNull())
         .groupBy("rank", "productId")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("isClicked")).alias("c"))
     )
-    stats_path = f"{work_dir}/stats"
-    stats.write.parquet(stats_path)
-    stats = spark.read.parquet(stats_path)
-    ranks = stats.groupBy("rank").agg(F.sum("n").alias("n"), F.sum("c").alias("c")).orderBy("rank").collect()
-    theta = {r["rank"]: 0.5 for r in ranks}
-    gamma = stats.select("productId").distinct().withColumn("gamma", F.lit(0.5))
-    for i in range(iterations):
-        theta_map = F.create_map(*[x for k, v in theta.items() for x in (F.lit(k), F.lit(v))])
-        j = stats.join(gamma, "productId")
-        t = theta_map[F.col("rank")]
-        g = F.col("gamma")
-        miss = F.col("n") - F.col("c")
-        denom = F.lit(1.0) - t * g
-        exam = F.col("c") + miss * F.when(denom > 0, t * (F.lit(1.0) - g) / denom).otherwise(0.0)
-        rel = F.col("c") + miss * F.when(denom > 0, (F.lit(1.0) - t) * g / denom).otherwise(0.0)
-        j = j.select("rank", "productId", "n", exam.alias("_exam"), rel.alias("_rel"))
-        theta = {
-            r["rank"]: min(max(r["theta"], 1e-6), 1.0)
-            for r in j.groupBy("rank").agg((F.sum("_exam") / F.sum("n")).alias("theta")).collect()
-        }
-        new_gamma = j.groupBy("productId").agg(
-            F.least(F.greatest(F.sum("_rel") / F.sum("n"), F.lit(1e-6)), F.lit(1.0 - 1e-6)).alias("gamma")
-        )
-        path = f"{work_dir}/gamma-{i:03d}"
-        new_gamma.write.parquet(path)
-        gamma = spark.read.parquet(path)
-    top = theta[min(theta)] if theta else None
-    rows = [(int(r["rank"]), int(r["n"]), int(r["c"]), float(theta[r["rank"]])) for r in ranks]
-    out = spark.createDataFrame(rows, "rank int, results bigint, clicks bigint, examination double")
-    return out.select(
+    order = Window.partitionBy("productId").orderBy("rank")
+    pairs = stats.select(
+        "rank", "n", "c", *[F.lag(x).over(order).alias(f"{x}_before") for x in ("rank", "n", "c")]
+    )
+    neighbours = F.col("rank_before") == F.col("rank") - 1
+    both = F.col("n") + F.col("n_before")
+    per_rank = pairs.groupBy("rank").agg(
+        F.sum("n").alias("results"),
+        F.sum("c").alias("clicks"),
+        F.sum(F.when(neighbours, F.col("c") * F.col("n_before") / both)).alias("here"),
+        F.sum(F.when(neighbours, F.col("c_before") * F.col("n") / both)).alias("before"),
+    )
+    ratio = F.when(F.col("rank") == 1, 1.0).when((F.col("here") > 0) & (F.col("before") > 0), F.col("here") / F.col("before"))
+    # One row per rank is left here.
+    up_to = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    chained = F.when(F.count(ratio).over(up_to) == F.col("rank"), F.exp(F.sum(F.log(ratio)).over(up_to)))
+    return per_rank.select(
         "rank", "results", "clicks",
         safe_ratio(F.col("clicks"), F.col("results")).alias("ctr"),
-        "examination",
-        (F.col("examination") / F.lit(top)).alias("relativeExamination"),
+        chained.alias("relativeExamination"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens import schemas
-from searchlens.functions.json import is_json_object
+from searchlens.functions.json import is_json_object, parse_object
 from searchlens.functions.stats import safe_ratio
 from searchlens.functions.time import event_date, parse_event_time, seconds_between
 from searchlens.operators.metrics import count_if
@@ -47,12 +47,12 @@ def record_checks(records: DataFrame) -> DataFrame:
     r = records.select(
         "*",
         is_json_object(text).alias("_readable"),
-        F.from_json(text, schemas.ENVELOPE).alias("_e"),
+        parse_object(text, schemas.ENVELOPE).alias("_e"),
     )
     r = r.select(
         "*",
         is_json_object(F.col("_e.payload")).alias("_payloadObject"),
-        F.from_json(F.col("_e.payload"), schemas.PAYLOAD).alias("_p"),
+        parse_object(F.col("_e.payload"), schemas.PAYLOAD).alias("_p"),
     )
     et = F.col("_e.eventType")
     is_interaction = et.isin(*schemas.INTERACTION_TYPES)
@@ -95,7 +95,7 @@ def legacy_line_checks(lines: DataFrame) -> DataFrame:
     execution splits.
     """
     v = F.col("value")
-    flat = lines.select("*", F.from_json(v, schemas.FLAT_RECORD).alias("_f"))
+    flat = lines.select("*", parse_object(v, schemas.FLAT_RECORD).alias("_f"))
     t = F.col("_f.type")
     checks = [
         (v.isNull() | F.regexp_like(v, F.lit(r"^\s*$")), "blank"),

@@ -173,7 +173,8 @@ def ndcg_click(spark: SparkSession, tables_dir: str, length: str = metrics.DAY)
 
 def ndcg_ctr(spark: SparkSession, tables_dir: str, length: str = metrics.DAY) -> DataFrame:
     """Mean nDCG per day with each product's CTR in the window as relevance."""
-    r = metrics.ndcg(inputs.enriched(spark, tables_dir), "ctr", length)
+    enriched = inputs.written(inputs.enriched(spark, tables_dir), "enriched-results")
+    r = metrics.ndcg(enriched, "ctr", length)
     return r.select(*WINDOW_COLS, "searches", "scored", "ndcg")
 
 
@@ -191,13 +192,13 @@ DIMS = ("pageType", "country", "appVersion")
 def dimension_counts(spark: SparkSession, tables_dir: str, length: str = metrics.DAY) -> DataFrame:
     """Partial counts of all four metrics per (window, pageType, country, appVersion)."""
     intervals = inputs.country_intervals(spark, tables_dir)
-    s = inputs.flagged_searches(spark, tables_dir, "results", "userId", "pageType", "appVersion")
+    events = inputs.decoded_once(spark, tables_dir)
+    enriched = inputs.enriched_from(events)
+    s = inputs.flagged_from(events, "results", "userId", "pageType", "appVersion")
     s = metrics.with_window(dimensions.with_country(s, intervals), "recordedAt", length)
-    e = inputs.enriched(spark, tables_dir).where(F.col("recordedAt").isNotNull())
+    e = enriched.where(F.col("recordedAt").isNotNull())
     e = metrics.with_window(dimensions.with_country(e, intervals), "recordedAt", length)
-    n = metrics.ndcg_searches(
-        inputs.enriched(spark, tables_dir), "click", length, extra_first=("pageType", "appVersion", "userId")
-    )
+    n = metrics.ndcg_searches(enriched, "click", length, extra_first=("pageType", "appVersion", "userId"))
     n = dimensions.with_country(n, intervals, "userId", "firstAt")
     return breakdown.family_counts(s, e, n, [*WINDOW_COLS, *DIMS])
 
@@ -216,9 +217,11 @@ def rollup_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranker_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four metrics per ranking model, mapped through the app version."""
     releases = tables.read_ranker_releases(spark, tables_dir)
-    s = inputs.flagged_searches(spark, tables_dir, "results", "appVersion")
-    e = inputs.enriched(spark, tables_dir).where(F.col("recordedAt").isNotNull())
-    n = metrics.ndcg_searches(inputs.enriched(spark, tables_dir), "click", metrics.DAY, extra_first=("appVersion",))
+    events = inputs.decoded_once(spark, tables_dir)
+    enriched = inputs.enriched_from(events)
+    s = inputs.flagged_from(events, "results", "appVersion")
+    e = enriched.where(F.col("recordedAt").isNotNull())
+    n = metrics.ndcg_searches(enriched, "click", metrics.DAY, extra_first=("appVersion",))
     parts = [dimensions.ranker_of(x, releases) for x in (s, e, n)]
     counts = breakdown.family_counts(*parts, ["ranker"])
     return breakdown.with_ratios(counts, ["ranker"])

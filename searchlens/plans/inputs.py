@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from searchlens.operators import attribution, decode, dimensions
-from searchlens.session import use_utc
+from searchlens import schemas
+from searchlens.operators import attribution, decode, dimensions, metrics
+from searchlens.session import new_work_dir, use_utc
 from searchlens.sources import tables
 
 
@@ -14,6 +16,39 @@ def envelopes(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     return decode.decode_envelopes(tables.read_topic_records(spark, tables_dir), keep=keep)
 
 
+def decoded_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All typed events, decoded in one pass over the log and written to the shared folder.
+
+    Jobs that need several event types read this table instead of parsing the log again.
+    """
+    env = envelopes(spark, tables_dir).where(F.col("eventType").isin(*schemas.EVENT_TYPES))
+    return written(decode.parse_payloads(env, schemas.PAYLOAD.fieldNames(), keep=["eventType"]), "typed-events")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder under the shared one and read back."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def of_type(events: DataFrame, event_type: str, fields) -> DataFrame:
+    """The typed events of one type with that type's fields."""
+    return events.where(F.col("eventType") == event_type).select(*fields)
+
+
+def enriched_from(events: DataFrame) -> DataFrame:
+    """Enriched results from a table of typed events, written once."""
+    found = of_type(events, schemas.RESULT, schemas.RESULT_FIELDS)
+    return written(attribution.enrich_results(found, events), "enriched-results")
+
+
+def flagged_from(events: DataFrame, *cols: str) -> DataFrame:
+    """Distinct searches with ``successful`` from a table of typed events."""
+    s = metrics.distinct_searches(of_type(events, schemas.SEARCH, schemas.SEARCH_FIELDS), *cols)
+    return attribution.flag_successful_searches(s, events)
+
+
 def searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.decode_searches(envelopes(spark, tables_dir))
 
@@ -32,9 +67,7 @@ def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flagged_searches(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     """Distinct searches with a time, the requested columns and ``successful``."""
-    from searchlens.operators.metrics import distinct_searches
-
-    s = distinct_searches(searches(spark, tables_dir), *cols)
+    s = metrics.distinct_searches(searches(spark, tables_dir), *cols)
     return attribution.flag_successful_searches(s, interactions(spark, tables_dir))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import metrics, modeling
 from searchlens.plans import inputs
-from searchlens.session import new_work_dir
 
 # Results before this instant train the click model; later ones are scored.
 CLICK_MODEL_SPLIT = "2026-03-13 00:00:00"
@@ -14,13 +13,13 @@ CLICK_MODEL_SPLIT = "2026-03-13 00:00:00"
 
 def smoothed_product_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product CTRs shrunk toward a beta prior fitted to all products."""
-    return modeling.smoothed_ctr(metrics.product_ctr(inputs.enriched(spark, tables_dir)))
+    counts = metrics.product_ctr(inputs.enriched(spark, tables_dir))
+    return modeling.smoothed_ctr(inputs.written(counts, "product-counts"))
 
 
 def position_bias_estimation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Examination probability per rank from a position-based click model."""
-    work = new_work_dir(spark, "position_bias_estimation")
-    return modeling.estimate_position_bias(spark, inputs.enriched(spark, tables_dir), work)
+    """Examination of each rank relative to rank 1, from clicks on products shown at several ranks."""
+    return modeling.estimate_position_bias(inputs.enriched(spark, tables_dir))
 
 
 def click_probability_model(spark: SparkSession, tables_dir: str, split_time: str = CLICK_MODEL_SPLIT) -> DataFrame:

@@ -119,22 +119,26 @@ def serve_search_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 ARCHIVE_SCHEMA = "key string, payload string, recordedAt timestamp, eventType string, date date"
 
 
-def write_archive(envelopes: DataFrame, archive_path: str, quarantine_path: str) -> None:
-    """Gzip JSON lines partitioned by eventType and UTC date; rows without type or time quarantined.
+def write_archive(envelopes: DataFrame, archive_path: str, quarantine_path: str, files_per_folder: int = 16) -> None:
+    """Gzip JSON lines in folders by event type and UTC date; rows without type or time quarantined.
 
+    The type stays in the rows as well, because a folder name cannot tell an empty type
+    from none. Rows are dealt to at most ``files_per_folder`` files of each type and date.
     Dynamic partition overwrite replaces the rewritten dates' folders only.
     """
-    rows = envelopes.withColumn("date", F.to_date("recordedAt"))
+    rows = envelopes.withColumn("date", F.to_date("recordedAt")).withColumn("type", F.col("eventType"))
+    salt = F.pmod(F.xxhash64("key", "payload"), F.lit(files_per_folder))
     ok = F.col("eventType").isNotNull() & F.col("recordedAt").isNotNull()
     (
         rows.where(ok)
+        .repartition("type", "date", salt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
-        .partitionBy("eventType", "date")
+        .partitionBy("type", "date")
         .json(archive_path)
     )
-    rows.where(~ok).write.mode("overwrite").option("compression", "gzip").json(quarantine_path)
+    rows.where(~ok).drop("type").write.mode("overwrite").option("compression", "gzip").json(quarantine_path)
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -258,7 +262,9 @@ def land_metric_records(spark: SparkSession, records: DataFrame, table_path: str
     use_utc(spark)
     rows = parse_metric_records(records).dropDuplicates(["window_start", "eventType"])
     if _exists(spark, table_path):
-        landed = spark.read.parquet(table_path).select(
+        # Only the dates of this batch are looked up.
+        first, last = rows.agg(F.min("date"), F.max("date")).first()
+        landed = spark.read.parquet(table_path).where(F.col("date").between(F.lit(first), F.lit(last))).select(
             F.col("window_start").alias("_ws"), F.col("eventType").alias("_et")
         )
         cond = (rows["window_start"] == landed["_ws"]) & rows["eventType"].eqNullSafe(landed["_et"])
@@ -267,24 +273,16 @@ def land_metric_records(spark: SparkSession, records: DataFrame, table_path: str
     return spark.read.parquet(table_path).select(*LANDED_COLUMNS)
 
 
-def start_metric_landing(
-    records: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    replay_horizon: str = "1 day",
-    trigger: dict | None = None,
-):
+def start_metric_landing(records: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
     """Land a stream of metric records into a date-partitioned table, dropping replays.
 
-    A record whose (window_start, eventType) was landed before is dropped; the
-    deduplication state of a window is kept for ``replay_horizon`` after the
-    newest window seen, and records of windows older than that are late and
-    dropped as well, so no group is ever landed twice. The file sink commits
-    each micro-batch once, so a restart from ``checkpoint`` adds no rows.
+    Each micro-batch goes through ``land_metric_records``: groups that the table has are
+    dropped, new ones are landed however old they are. A batch that runs again after a
+    restart finds its own rows landed and adds nothing.
     """
-    rows = parse_metric_records(records).withWatermark("window_start", replay_horizon)
-    rows = rows.dropDuplicates(["window_start", "eventType"]).select(*LANDED_COLUMNS)
-    w = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format("parquet")
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.partitionBy("date").option("path", table_path).start()
+
+    def land(batch: DataFrame, _batch_id: int) -> None:
+        land_metric_records(batch.sparkSession, batch, table_path)
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
+    return (writer.trigger(**trigger) if trigger else writer).start()

@@ -124,8 +124,8 @@ def stream_archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         ok = F.col("eventType").isNotNull() & F.col("recordedAt").isNotNull()
         return [
             sinks.start_table_sink(
-                rows.where(ok), f"{work}/checkpoint-archive", archive, fmt="json",
-                partition_by=("eventType", "date"), options={"compression": "gzip"}, trigger=trigger,
+                rows.where(ok).withColumn("type", F.col("eventType")), f"{work}/checkpoint-archive", archive, fmt="json",
+                partition_by=("type", "date"), options={"compression": "gzip"}, trigger=trigger,
             ),
             sinks.start_table_sink(
                 rows.where(~ok), f"{work}/checkpoint-quarantine", quarantine, fmt="json",

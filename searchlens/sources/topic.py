@@ -16,7 +16,7 @@ def read_topic_stream(
 ) -> DataFrame:
     """Subscribe to the event topic from its earliest offset (needs the Kafka connector).
 
-    The result has the same columns as a landed topic table, so every decoder
+    A query fails when offsets were lost, rather than skip them. The result has the same columns as a landed topic table, so every decoder
     works on both. Offsets are tracked in the query's checkpoint.
     """
     reader = (
@@ -24,7 +24,6 @@ def read_topic_stream(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))

@@ -61,9 +61,14 @@ def watermarked_envelopes(records: DataFrame, watermark: str = WATERMARK) -> Dat
 
     The time is kept as ``_eventTime`` next to the typed fields, so every branch
     shares the watermark and a rare event type never holds output back.
+
+    The optimizer would move later filters below the watermark, and then only the rows
+    that pass them would advance it. It never moves a filter past a column that depends on
+    the partition, so the event type passes through one.
     """
     env = decode.decode_envelopes(records).withColumnRenamed("recordedAt", EVENT_TIME)
-    return env.where(F.col(EVENT_TIME).isNotNull()).withWatermark(EVENT_TIME, watermark)
+    env = env.where(F.col(EVENT_TIME).isNotNull()).withWatermark(EVENT_TIME, watermark)
+    return env.withColumn("eventType", F.when(F.spark_partition_id() >= 0, F.col("eventType")))
 
 
 def _typed(env: DataFrame, types, fields) -> DataFrame:
@@ -161,7 +166,7 @@ def ndcg(enriched: DataFrame, gap: str = "10 seconds", length: str = WINDOW) ->
     their session window, which keeps the watermark; a search counts in the
     window holding its last result.
     """
-    rows = enriched.where(F.col("searchId").isNotNull() & F.col("rank").isNotNull())
+    rows = enriched.where(F.col("searchId").isNotNull() & (F.col("rank") >= 1))
     rel = F.when(F.col("isViewed") & F.col("isClicked"), 1.0).otherwise(0.0)
     per = rows.groupBy("searchId", F.session_window(EVENT_TIME, gap).alias("session")).agg(
         F.sum(rel / F.log2(F.col("rank").cast("double") + 1.0)).alias("dcg"),

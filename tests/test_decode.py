@@ -129,3 +129,15 @@ def test_legacy_lines(spark):
         2: "unknown_type", 3: "blank", 4: "blank", 5: "unreadable", 6: "unreadable", 7: "no_type", 8: "repeated",
         9: "bad_time",
     }
+
+
+def test_only_one_complete_json_object_decodes(spark):
+    from searchlens.functions.json import is_json_object
+
+    # Deliberately broken JSON, made up for the test.
+    good = '{"key": "a", "eventType": "ProductClick", "payload": "{}"}'
+    bad = [good + " trailing", good + good, good + "," + good, good + "] x", good.replace('"', "'"), "[" + good + "]", good[:-1], "", None]
+    df = spark.createDataFrame([(x,) for x in [good, good + " \n", *bad]], "value string")
+    assert [r[0] for r in df.select(is_json_object(df.value)).collect()] == [True, True] + [False] * len(bad)
+    keys = [r.key for r in decode.decode_envelopes(df).collect()]
+    assert keys == ["a", "a"] + [None] * len(bad)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from searchlens.operators import modeling
 
 
@@ -30,3 +32,19 @@ def test_overdispersed_counts_give_a_finite_prior(spark):
 
     for fa, fb in [(1.01, 1), (0.99, 1), (1, 1.01), (1, 0.99)]:
         assert ll(a * fa, b * fb) <= ll(a, b) + 1e-9
+
+
+def test_position_bias_recovers_a_known_curve(spark):
+    # Clicks made up from a known examination curve; most products are shown twice only.
+    rng = np.random.default_rng(5)
+    examined = np.array([1.0, 0.7, 0.5, 0.4])
+    product = np.repeat(np.arange(40_000), 2)
+    rank = rng.integers(0, 4, len(product))
+    relevance = rng.beta(2, 5, 40_000)[product]
+    clicked = rng.random(len(product)) < examined[rank] * relevance
+    rows = [(f"p{p}", int(r) + 1, bool(c)) for p, r, c in zip(product, rank, clicked)]
+    rows += [("p0", 0, True), ("p0", -1, True), (None, 1, True)]
+    df = spark.createDataFrame(rows, "productId string, rank int, isClicked boolean")
+    out = {r["rank"]: r.relativeExamination for r in modeling.estimate_position_bias(df).collect()}
+    assert sorted(out) == [1, 2, 3, 4]
+    assert all(abs(out[k + 1] - e) < 0.08 for k, e in enumerate(examined))
