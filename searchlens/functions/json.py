@@ -15,7 +15,7 @@ def parse_object(text: Column, schema: DataType) -> Column:
     error and a second object makes a list of two. Single quotes are not JSON.
     """
     listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when(F.size(listed) == 1, F.when(F.rtrim(text).endswith("}"), listed[0]))
+    return F.when(F.size(listed) == 1, F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), listed[0]))
 
 
 def is_json_object(text: Column) -> Column:
