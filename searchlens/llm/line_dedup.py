@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import WHITE_SPACE, lower_ascii, without
+from .common import WHITE_SPACE, lower_ascii, saved, without
 
 
 def _line_keys(lines: Column, min_chars: int) -> Column:
@@ -38,11 +38,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, id_col: str = "doc
     * Input columns called ``n_lines`` or ``n_dropped`` are replaced.
     """
     docs = without(docs, "n_lines", "n_dropped").withColumn(text_col, F.coalesce(F.col(text_col), F.lit("")))
-    key = docs.select(
+    keys = docs.select(
         F.col(id_col).alias("id"),
         F.xxhash64(F.col(text_col)).alias("text_hash"),
         F.posexplode(_line_keys(F.split(F.col(text_col), "\n"), min_chars)).alias("pos", "line"),
     ).where("line IS NOT NULL AND id IS NOT NULL").select("id", "text_hash", "pos", "line.a", "line.b")
+    key = saved(keys, "line-keys")
     repeated = (
         key.groupBy("a", "b")
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
