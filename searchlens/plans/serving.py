@@ -237,6 +237,8 @@ def current_shopper_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LANDED_COLUMNS = ("date", "window_start", "window_end", "eventType", "count")
+# Stated, because the table may still be empty when it is read.
+LANDED_SCHEMA = "window_start timestamp, window_end timestamp, eventType string, count bigint, date date"
 
 
 def parse_metric_records(records: DataFrame) -> DataFrame:
@@ -264,13 +266,13 @@ def land_metric_records(spark: SparkSession, records: DataFrame, table_path: str
     if _exists(spark, table_path):
         # Only the dates of this batch are looked up.
         first, last = rows.agg(F.min("date"), F.max("date")).first()
-        landed = spark.read.parquet(table_path).where(F.col("date").between(F.lit(first), F.lit(last))).select(
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(table_path).where(F.col("date").between(F.lit(first), F.lit(last))).select(
             F.col("window_start").alias("_ws"), F.col("eventType").alias("_et")
         )
         cond = (rows["window_start"] == landed["_ws"]) & rows["eventType"].eqNullSafe(landed["_et"])
         rows = rows.join(landed, cond, "left_anti")
     rows.select(*LANDED_COLUMNS).write.mode("append").partitionBy("date").parquet(table_path)
-    return spark.read.parquet(table_path).select(*LANDED_COLUMNS)
+    return spark.read.schema(LANDED_SCHEMA).parquet(table_path).select(*LANDED_COLUMNS)
 
 
 def start_metric_landing(records: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
