@@ -114,11 +114,15 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, min_rows:
 
     table = sample.mapInArrow(telling_grams, "label int, grams array<int>").toPandas()
     sizes = table["grams"].map(len).to_numpy()
-    cols = np.concatenate([np.empty(0, np.int32), *table["grams"]]).astype(np.int64)
+    cols = np.concatenate([np.empty(0, np.int32), *table["grams"]]).astype(np.int32)
     labels = table["label"].to_numpy(np.float64)
-    used, at = np.unique(cols, return_inverse=True)
+    del table
+    used = np.flatnonzero(np.bincount(cols, minlength=BUCKETS))
+    place = np.zeros(BUCKETS, np.int32)
+    place[used] = np.arange(len(used))
+    at = place[cols]
     coef, intercept = fit_logistic(
-        np.repeat(np.arange(len(table)), sizes), at, ratios[cols].astype(np.float64), labels, np.ones(len(table)), len(used)
+        np.repeat(np.arange(len(labels), dtype=np.int32), sizes), at, ratios[cols], labels, np.ones(len(labels)), len(used)
     )
     weights = np.zeros(BUCKETS, np.float32)
     weights[used] = coef * ratios[used]
