@@ -174,13 +174,14 @@ def ndcg(enriched: DataFrame, gap: str = "10 seconds", length: str = WINDOW) ->
         F.max(EVENT_TIME).alias("lastAt"),
     )
     per = per.withColumn("ndcg", F.when(F.col("relevant") > 0, F.col("dcg") / ideal_dcg_binary(F.col("relevant"))))
-    # A window over the session column takes the session end (last result +
-    # gap) as its time; windows started ``gap`` late and shifted back by it put
-    # the search in the window holding its last result.
-    agg = per.groupBy(F.window(F.col("session"), length, length, gap).alias("window")).agg(
+    # A window over the session column takes the last microsecond of the session
+    # (last result + gap - 1 microsecond) as its time; windows started as much
+    # later and shifted back put the search in the window holding its last result.
+    late = f"{gap} -1 microseconds"
+    agg = per.groupBy(F.window(F.col("session"), length, length, late).alias("window")).agg(
         F.count(F.lit(1)).alias("searches"), F.count("ndcg").alias("scored"), F.avg("ndcg").alias("ndcg")
     )
-    shift = F.expr(f"INTERVAL {gap}")
+    shift = F.expr(f"INTERVAL '{late}'")
     return agg.select(
         (F.col("window.start") - shift).alias("window_start"),
         (F.col("window.end") - shift).alias("window_end"),

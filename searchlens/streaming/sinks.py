@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-
 def window_key(df: DataFrame) -> Column:
     """The record key of a windowed row: the window as text, as the live jobs key them."""
     return F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")).cast("string")
