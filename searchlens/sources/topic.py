@@ -16,8 +16,8 @@ def read_topic_stream(
 ) -> DataFrame:
     """Subscribe to the event topic from its earliest offset (needs the Kafka connector).
 
-    A query fails when offsets were lost, rather than skip them. The result has the same columns as a landed topic table, so every decoder
-    works on both. Offsets are tracked in the query's checkpoint.
+    A query fails when offsets were lost, rather than skip them. The result has the same
+    columns as a landed topic table, so every decoder works on both. Offsets are tracked in the query's checkpoint.
     """
     reader = (
         spark.readStream.format("kafka")
