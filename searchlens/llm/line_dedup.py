@@ -50,8 +50,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, id_col: str = "doc
         .where("first_id < last_id")
         .drop("last_id")
     )
+    # Joined from a table of its own, a common line's positions can be split over tasks.
     drops = (
-        key.join(repeated, ["a", "b"])
+        key.join(saved(repeated, "repeated-lines"), ["a", "b"])
         .where("id > first_id")
         .groupBy("id", "text_hash")
         .agg(F.collect_set("pos").alias("drop_at"))
