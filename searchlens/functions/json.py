@@ -13,9 +13,16 @@ def parse_object(text: Column, schema: DataType) -> Column:
     The parser stops at the end of the first object and would ignore what follows.
     Inside brackets it has to find the end of the list, so text behind the object is an
     error and a second object makes a list of two. Single quotes are not JSON.
+
+    The transforms bind the text and the list, so that a filter on a decoded field that
+    the optimizer moves below several decoding steps repeats none of them.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when(F.size(listed) == 1, F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), listed[0]))
+
+    def parse(t: Column) -> Column:
+        listed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
+        return F.when(F.rtrim(t, F.lit(" \t\r\n")).endswith("}"), listed)
+
+    return F.transform(F.transform(F.array(text), parse), lambda found: F.when(F.size(found) == 1, found[0]))[0]
 
 
 def is_json_object(text: Column) -> Column:
