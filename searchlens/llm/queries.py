@@ -5,6 +5,7 @@ Every query takes (spark, tables_dir) and works on whole tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,22 @@ from pyspark.sql import functions as F
 
 from searchlens.session import new_work_dir
 
-from . import chat_format, decontamination, line_dedup, near_duplicates, packing, quality_rules, sharding, toxicity, warc, weak_labels
+from . import (
+    centroid_clustering,
+    chat_format,
+    conversation_repair,
+    decontamination,
+    license_scan,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality_rules,
+    sharding,
+    toxicity,
+    warc,
+    weak_labels,
+)
+from .common import saved
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -127,3 +143,54 @@ def shuffle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names, and where it names the common ones."""
+    docs = license_scan.scan_licenses(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    names = F.filter("licenses", lambda x: x["fixed"])
+    kept = F.filter("licenses", lambda x: x["kept"])
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda x: x["label"]))), ",")
+
+    starts = F.transform(names, lambda x: x["start"])
+    return docs.select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(names).alias("base_labels"),
+        labels(kept).alias("labels"),
+        F.coalesce(F.array_max(F.transform(kept, lambda x: x["confidence"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, with the inertia and a digest of its centroid."""
+    found = centroid_clustering.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    rows = saved(found.rows, "clusters")
+    # At most one row per cluster reaches the driver.
+    inertia = dict(rows.groupBy("cluster").agg(F.sum("distance")).collect())
+    clusters = spark.createDataFrame(
+        [
+            (number, inertia.get(number, 0), sum(inertia.values()), hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+            for number, centroid in enumerate(found.centroids.tolist())
+        ],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return rows.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def check_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The repair report of all ``conversations``, also of those that have no turns left."""
+    reports = conversation_repair.report_repairs(turns)
+    nothing = {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    same = reports["conv_id"].eqNullSafe(conversations["conv_id"])
+    return conversations.join(reports, same, "left").select(
+        conversations["conv_id"],
+        *[F.coalesce(c, F.lit(nothing.get(c, 0))).alias(c) for c in reports.columns if c != "conv_id"],
+    )
