@@ -4,25 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructField, StructType
+
+_END = "_end"
 
 
 def parse_object(text: Column, schema: DataType) -> Column:
     """``text`` parsed with a struct or map schema; NULL unless it is one complete JSON object.
 
-    The parser stops at the end of the first object and would ignore what follows.
-    Inside brackets it has to find the end of the list, so text behind the object is an
-    error and a second object makes a list of two. Single quotes are not JSON.
+    The parser stops at the end of the first value and would ignore what follows. So the
+    text is read as the first of two list elements, the second of which holds a hash of the
+    text: that one is found only if the text neither ends early nor closes the list itself.
+    Single quotes are not JSON.
 
-    The transforms bind the text and the list, so that a filter on a decoded field that
-    the optimizer moves below several decoding steps repeats none of them.
+    The optimizer copies the expression behind a column into every filter that it moves
+    below it, and would parse the same text again there. It moves no filter past a column
+    that depends on the partition, so the parsed column does.
     """
+    is_struct = isinstance(schema, StructType)
+    element = StructType([*schema.fields, StructField(_END, LongType())]) if is_struct else schema
+    end = F.concat(F.lit(f',{{"{_END}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    both = F.from_json(F.concat(F.lit("["), text, end), ArrayType(element), {"allowSingleQuotes": "false"})
 
-    def parse(t: Column) -> Column:
-        listed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
-        return F.when(F.rtrim(t, F.lit(" \t\r\n")).endswith("}"), listed)
+    def first_if_whole(found: Column) -> Column:
+        whole = (F.size(found) == 2) & (found[1][_END].cast("long") == F.xxhash64(text))
+        return F.when(whole, found[0].dropFields(_END) if is_struct else found[0])
 
-    return F.transform(F.transform(F.array(text), parse), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    return F.when(F.spark_partition_id() >= 0, F.transform(F.array(both), first_if_whole)[0])
 
 
 def is_json_object(text: Column) -> Column:

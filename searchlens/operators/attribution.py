@@ -115,7 +115,7 @@ def flag_successful_searches(searches: DataFrame, interactions: DataFrame, horiz
     cols = searches.columns
     purchases = interactions.where(
         (F.col("eventType") == schemas.PURCHASE) & F.col("searchId").isNotNull() & F.col("recordedAt").isNotNull()
-    ).select(F.col("searchId").alias("_sid"), F.col("recordedAt").alias("_t"))
+    ).select(F.col("searchId").alias("_sid"), F.col("recordedAt").alias("_t")).distinct()
     cond = (searches["id"] == purchases["_sid"]) & within_horizon(purchases["_t"], searches["recordedAt"], horizon)
     return (
         searches.join(purchases, cond, "left")
@@ -163,8 +163,12 @@ def unattributed_interactions(
         .select(F.col("searchId").alias("_sid"), F.col("productId").alias("_pid"), F.col("recordedAt").alias("_r"))
         .distinct()
     )
+    # Interactions without both keys match nothing. They are joined on their own id, as
+    # NULL keys would all go to one task.
+    has_keys = F.col("searchId").isNotNull() & F.col("productId").isNotNull()
+    inter = inter.withColumn("_has_keys", has_keys).withColumn("_skey", F.when(has_keys, F.col("searchId")).otherwise(F.col("id")))
     joined = inter.join(
-        cands, (inter["searchId"] == cands["_sid"]) & (inter["productId"] == cands["_pid"]), "left"
+        cands, (inter["_skey"] == cands["_sid"]) & inter["productId"].eqNullSafe(cands["_pid"]) & inter["_has_keys"], "left"
     )
     t = F.col("recordedAt")
     per = joined.groupBy("id", "eventType", "searchId", "productId", "recordedAt").agg(

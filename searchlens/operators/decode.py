@@ -80,6 +80,17 @@ def decode_interactions(envelopes: DataFrame, types: Iterable[str] = schemas.INT
     return parse_payloads(chosen, schemas.INTERACTION_FIELDS, keep=["eventType"])
 
 
+def own_fields_only(events: DataFrame) -> DataFrame:
+    """Typed events of all types without fields that their type does not have."""
+    fields = {schemas.SEARCH: schemas.SEARCH_FIELDS, schemas.RESULT: schemas.RESULT_FIELDS}
+    fields |= dict.fromkeys(schemas.INTERACTION_TYPES, schemas.INTERACTION_FIELDS)
+
+    def own(name: str) -> Column:
+        return F.when(F.col("eventType").isin(*[t for t, names in fields.items() if name in names]), F.col(name)).alias(name)
+
+    return events.select("eventType", *[own(name) for name in schemas.PAYLOAD.fieldNames()])
+
+
 def zero_result_searches(searches: DataFrame) -> DataFrame:
     """Searches whose results equal 0; NULL results never pass."""
     return searches.where(F.col("results") == 0)

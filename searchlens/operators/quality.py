@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens import schemas
-from searchlens.functions.json import is_json_object, parse_object
+from searchlens.functions.json import parse_object
 from searchlens.functions.stats import safe_ratio
 from searchlens.functions.time import event_date, parse_event_time, seconds_between
 from searchlens.operators.metrics import count_if
@@ -44,21 +44,12 @@ def record_checks(records: DataFrame) -> DataFrame:
     One envelope parse and one payload parse per record.
     """
     text = F.col("value").cast("string")
-    r = records.select(
-        "*",
-        is_json_object(text).alias("_readable"),
-        parse_object(text, schemas.ENVELOPE).alias("_e"),
-    )
-    r = r.select(
-        "*",
-        is_json_object(F.col("_e.payload")).alias("_payloadObject"),
-        parse_object(F.col("_e.payload"), schemas.PAYLOAD).alias("_p"),
-    )
+    r = records.select("*", parse_object(text, schemas.ENVELOPE).alias("_e"))
+    r = r.select("*", parse_object(F.col("_e.payload"), schemas.PAYLOAD).alias("_p"))
     et = F.col("_e.eventType")
     is_interaction = et.isin(*schemas.INTERACTION_TYPES)
     bad_payload = (
-        ~F.col("_payloadObject")
-        | F.col("_p.id").isNull()
+        F.col("_p.id").isNull()
         | ~F.col("_p.id").eqNullSafe(F.col("_e.key"))
         | ((et == schemas.SEARCH) & F.col("_p.results").isNull())
         | ((et == schemas.RESULT) & F.col("_p.rank").isNull())
@@ -66,14 +57,14 @@ def record_checks(records: DataFrame) -> DataFrame:
     )
     reason = _first_failure(
         [
-            (~F.col("_readable"), "unreadable"),
+            (F.col("_e").isNull(), "unreadable"),
             (et.isNull(), "no_event_type"),
             (~et.isin(*schemas.EVENT_TYPES), "unknown_event_type"),
             (parse_event_time(F.col("_e.recordedAt")).isNull(), "bad_time"),
             (bad_payload, "bad_payload"),
         ]
     )
-    return r.withColumn("reason", reason).drop("_readable", "_e", "_payloadObject", "_p")
+    return r.withColumn("reason", reason).drop("_e", "_p")
 
 
 def quarantine_bad_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +90,7 @@ def legacy_line_checks(lines: DataFrame) -> DataFrame:
     t = F.col("_f.type")
     checks = [
         (v.isNull() | F.regexp_like(v, F.lit(r"^\s*$")), "blank"),
-        (~is_json_object(v), "unreadable"),
+        (F.col("_f").isNull(), "unreadable"),
         (t.isNull(), "no_type"),
         (~t.isin(*schemas.LEGACY_EVENT_TYPES), "unknown_type"),
         (parse_event_time(F.col("_f.recordedAt")).isNull(), "bad_time"),

@@ -83,20 +83,8 @@ def typed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct typed events with id and time, re-encoded as envelope records."""
-    env = inputs.envelopes(spark, tables_dir)
-    parts = [
-        decode.decode_searches(env).withColumn("eventType", F.lit(schemas.SEARCH)),
-        decode.decode_results(env).withColumn("eventType", F.lit(schemas.RESULT)),
-        decode.decode_interactions(env),
-    ]
-    encoded = []
-    for p in parts:
-        rows = p.where(F.col("id").isNotNull() & F.col("recordedAt").isNotNull()).distinct()
-        encoded.append(decode.encode_events(rows))
-    out = encoded[0]
-    for e in encoded[1:]:
-        out = out.unionByName(e)
-    return out
+    rows = decode.own_fields_only(typed_events(spark, tables_dir))
+    return decode.encode_events(rows.where(F.col("id").isNotNull() & F.col("recordedAt").isNotNull()).distinct())
 
 
 # ---------------------------------------------------------------- counts
@@ -260,16 +248,20 @@ def product_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per search: results, attributed interactions and success."""
+    events = inputs.decoded_once(spark, tables_dir)
     return metrics.search_funnel_counts(
-        inputs.searches(spark, tables_dir),
-        inputs.enriched(spark, tables_dir),
-        inputs.flagged_searches(spark, tables_dir, "results"),
+        inputs.of_type(events, schemas.SEARCH, schemas.SEARCH_FIELDS),
+        inputs.attributed(events),
+        inputs.flagged_from(events, "results"),
     )
 
 
 def funnel_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily funnel by page type."""
-    return metrics.funnel_conversion_daily(inputs.searches(spark, tables_dir), inputs.enriched(spark, tables_dir))
+    events = inputs.decoded_once(spark, tables_dir)
+    return metrics.funnel_conversion_daily(
+        inputs.of_type(events, schemas.SEARCH, schemas.SEARCH_FIELDS), inputs.attributed(events)
+    )
 
 
 def time_to_first_click_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,16 +290,13 @@ def top_searching_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.top_searching_users(inputs.searches(spark, tables_dir))
 
 
-def _query_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = inputs.flagged_searches(spark, tables_dir, "results", "query")
-    return s.withColumn("q", normalize_query(F.col("query"))).where(F.col("q").isNotNull())
-
-
 def query_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero-result rate, CTR and success rate per normalized search text."""
-    s = _query_searches(spark, tables_dir)
+    events = inputs.decoded_once(spark, tables_dir)
+    s = inputs.flagged_from(events, "results", "query")
+    s = s.withColumn("q", normalize_query(F.col("query"))).where(F.col("q").isNotNull())
     per_search = (
-        inputs.enriched(spark, tables_dir)
+        inputs.attributed(events)
         .where(F.col("searchId").isNotNull())
         .groupBy("searchId")
         .agg(

@@ -37,10 +37,14 @@ def of_type(events: DataFrame, event_type: str, fields) -> DataFrame:
     return events.where(F.col("eventType") == event_type).select(*fields)
 
 
+def attributed(events: DataFrame) -> DataFrame:
+    """Enriched results from a table of typed events."""
+    return attribution.enrich_results(of_type(events, schemas.RESULT, schemas.RESULT_FIELDS), events)
+
+
 def enriched_from(events: DataFrame) -> DataFrame:
-    """Enriched results from a table of typed events, written once."""
-    found = of_type(events, schemas.RESULT, schemas.RESULT_FIELDS)
-    return written(attribution.enrich_results(found, events), "enriched-results")
+    """Enriched results from a table of typed events, written once for jobs that read them several times."""
+    return written(attributed(events), "enriched-results")
 
 
 def flagged_from(events: DataFrame, *cols: str) -> DataFrame:
@@ -72,8 +76,13 @@ def flagged_searches(spark: SparkSession, tables_dir: str, *cols: str) -> DataFr
 
 
 def country_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each shopper was in which country.
+
+    Written first: Spark splits a shopper with very many events over tasks only if both
+    sides of the join come straight from a shuffle, without a window or an aggregate between.
+    """
     use_utc(spark)
-    return dimensions.country_intervals(tables.read_shopper_profiles(spark, tables_dir))
+    return written(dimensions.country_intervals(tables.read_shopper_profiles(spark, tables_dir)), "country-intervals")
 
 
 def legacy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

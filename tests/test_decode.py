@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from searchlens import schemas
 from searchlens.operators import decode, legacy, metrics, quality
+from searchlens.plans import batch
+from searchlens.sources.tables import read_topic_records
 from tests.events import at, envelope, topic_table, ts
 
 
@@ -141,3 +143,20 @@ def test_only_one_complete_json_object_decodes(spark):
     assert [r[0] for r in df.select(is_json_object(df.value)).collect()] == [True, True] + [False] * len(bad)
     keys = [r.key for r in decode.decode_envelopes(df).collect()]
     assert keys == ["a", "a"] + [None] * len(bad)
+
+
+def test_text_that_closes_the_list_around_it_is_no_object(spark):
+    """Made-up record values that hold a complete object and go on after it."""
+    bad = ['{"key":"k"}]}', '{"key":"k"}],[{}', '{"key":"k"}}', '{"key":"k"},{"_end":1}]}', '{"key":"k"}]', '{"key":"k"},{}', '[{"key":"k"}]']
+    good = ['{"key":"k"}', ' {"key":"k","_end":1}\n']
+    env = decode.decode_envelopes(topic_table(spark, bad + good), keep=["offset"]).orderBy("offset").collect()
+    assert [r.key for r in env] == [None] * len(bad) + ["k"] * len(good)
+    reasons = {r.offset: r.reason for r in quality.record_checks(topic_table(spark, bad + good)).collect()}
+    assert [reasons[i] for i in range(len(bad))] == ["unreadable"] * len(bad)
+
+
+def test_each_record_is_parsed_once(spark, sf0001):
+    """One parse of the envelope and one of the payload, with filters on decoded fields above both."""
+    _, failed = quality.quarantine_bad_records(read_topic_records(spark, sf0001))
+    for df in (batch.zero_result_searches(spark, sf0001), failed):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2
