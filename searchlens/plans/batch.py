@@ -10,6 +10,7 @@ from searchlens.functions.text import normalize_query
 from searchlens.functions.stats import safe_ratio
 from searchlens.functions.time import event_date
 from searchlens.operators import (
+    alerts,
     approx,
     attribution,
     breakdown,
@@ -19,6 +20,8 @@ from searchlens.operators import (
     legacy,
     metrics,
     quality,
+    related,
+    visits,
 )
 from searchlens.plans import inputs
 from searchlens.sources import tables
@@ -334,6 +337,39 @@ def top_zero_result_queries(spark: SparkSession, tables_dir: str, k: int = 10) -
                       "zeroResultSearches", "searches")
 
 
+# ---------------------------------------------------------------- visits and follow-ups
+
+
+def search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per visit of a shopper: its searches, interactions and times."""
+    events = inputs.decoded_once(spark, tables_dir).where(F.col("eventType") != schemas.RESULT)
+    return visits.search_sessions(decode.own_fields_only(events).distinct())
+
+
+def query_rewrites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts that shoppers searched for next, with a click, after a text that found nothing."""
+    events = inputs.decoded_once(spark, tables_dir)
+    searches = metrics.distinct_searches(
+        inputs.of_type(events, schemas.SEARCH, schemas.SEARCH_FIELDS), *schemas.SEARCH_FIELDS
+    )
+    clicked = related.clicked_products(inputs.attributed(events)).select("searchId").distinct()
+    return visits.query_rewrites(searches, clicked).select("failedQuery", "nextQuery", "recoveries", "shoppers", "failures")
+
+
+def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every clicked product, the ten products most often clicked in the same searches."""
+    clicked = related.clicked_products(inputs.attributed(inputs.decoded_once(spark, tables_dir)))
+    return related.related_products(inputs.written(clicked, "clicked-products"))
+
+
+def search_quality_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly rates per page type, compared with the day before."""
+    events = inputs.decoded_once(spark, tables_dir)
+    return alerts.search_quality_alerts(
+        alerts.hourly_rates(inputs.flagged_from(events, "results", "pageType"), inputs.attributed(events))
+    )
+
+
 # ---------------------------------------------------------------- ingestion quality
 
 

@@ -18,6 +18,7 @@ from searchlens.operators import (
     decode,
     dimensions,
     funnel,
+    late,
     legacy,
     metrics,
     quality,
@@ -198,31 +199,35 @@ def quarantine_legacy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profile upsert
 
 
-def merge_profiles(spark: SparkSession, changes: DataFrame, table_path: str) -> DataFrame:
+def merge_profiles(spark: SparkSession, changes: DataFrame, table_path: str, buckets: int = 64) -> DataFrame:
     """Upsert a batch of profile versions into the current-profile table at ``table_path``.
 
-    The table keeps the distinct version history next to the current rows, so a
-    merge is: history = distinct(history + changes); current = latest per user.
-    Re-merging the same changes leaves both unchanged. New folders are written
-    beside the old ones and the newest complete one is read.
+    The table keeps the distinct version history next to the current rows, both in folders
+    by a hash of the user. Only the folders of users with new versions are read and written,
+    so merging the same changes again writes nothing. Current rows are written first: a
+    merge that was cut off finds its versions new again, and starts over.
+
+    ``buckets`` stays the same for the lifetime of a table.
     """
     use_utc(spark)
     history_cols = [f.name for f in schemas.SHOPPER_PROFILE.fields]
-    changes = changes.select(*history_cols)
-    generation = 0
-    if _exists(spark, f"{table_path}/_generation"):
-        generation = int(spark.read.text(f"{table_path}/_generation").first()[0])
-        history = spark.read.parquet(f"{table_path}/history-{generation}").select(*history_cols)
-        changes = history.unionByName(changes)
-    nxt = generation + 1
-    merged = changes.distinct()
-    merged.write.parquet(f"{table_path}/history-{nxt}")
-    history = spark.read.parquet(f"{table_path}/history-{nxt}")
-    dimensions.current_shopper_profiles(history).write.parquet(f"{table_path}/current-{nxt}")
-    spark.createDataFrame([(str(nxt),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{table_path}/_generation"
-    )
-    return spark.read.parquet(f"{table_path}/current-{nxt}")
+    history_path, current_path = f"{table_path}/history", f"{table_path}/current"
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int").alias("bucket")
+    changes = changes.select(*history_cols, bucket).distinct()
+    if _exists(spark, history_path):
+        history = spark.read.parquet(history_path).select(*history_cols, "bucket")
+        same = [changes[c].eqNullSafe(history[c]) for c in (*history_cols, "bucket")]
+        changes = inputs.written(changes.join(history, same, "left_anti"), "new-versions")
+        touched = [row.bucket for row in changes.select("bucket").distinct().collect()]  # at most ``buckets``
+        merged = history.where(F.col("bucket").isin(touched)).union(changes)
+    else:
+        merged = changes
+    merged = inputs.written(merged, "merged-versions")
+    current = dimensions.current_shopper_profiles(merged.select(*history_cols)).select("*", bucket)
+    for rows, path in ((current, current_path), (merged, history_path)):
+        writer = rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("bucket").parquet(path)
+    return spark.read.schema(current.schema).parquet(current_path).drop("bucket")
 
 
 def current_shopper_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,6 +238,31 @@ def current_shopper_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- late records
+
+
+def correct_served_counts(spark: SparkSession, corrections: DataFrame, table_path: str) -> None:
+    """Write corrected counts over those in a served table of counts (see ``land_metric_records``).
+
+    ``corrections`` has LANDED_COLUMNS with the right count. Groups that the table lacks are
+    added. Only the dates with corrections are rewritten, and a rerun changes nothing.
+    """
+    dates = [row.date for row in corrections.select("date").distinct().collect()]
+    served = spark.read.schema(LANDED_SCHEMA).parquet(table_path).where(F.col("date").isin(dates))
+    same = (served["window_start"] == corrections["window_start"]) & served["eventType"].eqNullSafe(corrections["eventType"])
+    kept = served.join(corrections, same, "left_anti")
+    merged = inputs.written(kept.select(*LANDED_COLUMNS).union(corrections.select(*LANDED_COLUMNS)), "corrected-counts")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_path)
+
+
+def correct_live_counts(spark: SparkSession, tables_dir: str, served_path: str) -> DataFrame:
+    """Find the per-minute counts that the live job published too low, and correct the served table."""
+    arrivals = inputs.envelopes(spark, tables_dir, keep=["timestamp", "partition", "offset"])
+    wrong = inputs.written(late.live_counts(arrivals).where("missing > 0"), "late-counts")
+    correct_served_counts(spark, wrong.withColumn("date", F.to_date("window_start")), served_path)
+    return wrong
+
+
 # ---------------------------------------------------------------- metric landing
 
 
