@@ -8,11 +8,14 @@ partial aggregate before each shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.stats import safe_ratio
 from searchlens.functions.time import event_date
+from searchlens.session import written
 
 DAY = "1 day"
 MINUTE = "1 minute"
@@ -117,49 +120,10 @@ def cart_abandonment_rate(enriched: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- nDCG
 
 
-def _search_windows(enriched: DataFrame, length: str) -> DataFrame:
-    """Result rows usable for nDCG, each tagged with its search's window.
-
-    A search belongs to the window of its earliest result.
-    """
-    rows = enriched.where(
-        F.col("recordedAt").isNotNull() & F.col("searchId").isNotNull() & (F.col("rank") >= 1)
-    )
-    by_search = Window.partitionBy("searchId")
-    first = F.min("recordedAt").over(by_search)
-    return rows.withColumn("_first", first).withColumn("_w", F.window(F.col("_first"), length)).withColumn(
-        "window_start", F.col("_w.start")
-    ).withColumn("window_end", F.col("_w.end")).drop("_w")
-
-
 def _discount(position: Column) -> Column:
     return F.log2(position.cast("double") + F.lit(1.0))
 
 
-def ndcg_per_search(rows: DataFrame, rel: Column, extra_first: tuple[str, ...] = ()) -> DataFrame:
-    """nDCG of each search from its result rows and a relevance expression.
-
-    DCG sums rel / log2(rank + 1); IDCG sums the same gains in descending order
-    over positions 1, 2, ...; the ideal position comes from a row_number window
-    over the search (sorted, spillable), never from collecting a search's rows
-    into one array. ``extra_first`` columns are taken from the search's earliest
-    result (for dimensions).
-    """
-    g = rows.withColumn("_rel", rel.cast("double"))
-    ideal = Window.partitionBy("searchId").orderBy(F.col("_rel").desc(), F.col("rank"))
-    g = g.withColumn("_pos", F.row_number().over(ideal))
-    firsts = [
-        F.min_by(F.col(c), F.struct(F.col("recordedAt"), F.col("id"))).alias(c) for c in extra_first
-    ]
-    per = g.groupBy("searchId", "window_start", "window_end").agg(
-        F.min("recordedAt").alias("firstAt"),
-        F.sum(F.col("_rel") / _discount(F.col("rank"))).alias("dcg"),
-        F.sum(F.col("_rel") / _discount(F.col("_pos"))).alias("idcg"),
-        *firsts,
-    )
-    return per.withColumn("ndcg", F.when(F.col("idcg") > 0, F.col("dcg") / F.col("idcg")))
-
-
 def click_relevance(rows: DataFrame) -> Column:
     """1 when the result was viewed and clicked, else 0."""
     return F.when(F.col("isViewed") & F.col("isClicked"), 1.0).otherwise(0.0)
@@ -187,27 +151,70 @@ def ideal_dcg_binary(relevant: Column) -> Column:
     )
 
 
-def _click_ndcg_searches(enriched: DataFrame, length: str, extra_first=()) -> DataFrame:
+def _ranked(enriched: DataFrame) -> DataFrame:
+    return enriched.where(F.col("recordedAt").isNotNull() & F.col("searchId").isNotNull() & (F.col("rank") >= 1))
+
+
+def _per_search(rows: DataFrame, length: str, extra_first: Iterable[str], *sums: Column) -> DataFrame:
+    """One row per search with the window of its earliest result; ``extra_first`` columns are that result's."""
+    firsts = [F.min_by(F.col(c), F.struct(F.col("recordedAt"), F.col("id"))).alias(c) for c in extra_first]
+    return with_window(rows.groupBy("searchId").agg(F.min("recordedAt").alias("firstAt"), *sums, *firsts), "firstAt", length)
+
+
+def _with_ndcg(searches: DataFrame) -> DataFrame:
+    return searches.withColumn("ndcg", F.when(F.col("idcg") > 0, F.col("dcg") / F.col("idcg")))
+
+
+def _click_ndcg_searches(enriched: DataFrame, length: str, extra_first: Iterable[str] = ()) -> DataFrame:
     """Click-relevance nDCG per search in one grouped aggregation, without sorting."""
-    rows = enriched.where(
-        F.col("recordedAt").isNotNull() & F.col("searchId").isNotNull() & (F.col("rank") >= 1)
-    )
+    rows = _ranked(enriched)
     rel = click_relevance(rows)
-    firsts = [F.min_by(F.col(c), F.struct(F.col("recordedAt"), F.col("id"))).alias(c) for c in extra_first]
-    per = rows.groupBy("searchId").agg(
-        F.min("recordedAt").alias("firstAt"),
-        F.sum(rel / _discount(F.col("rank"))).alias("dcg"),
-        F.sum(rel).alias("_relevant"),
-        *firsts,
+    dcg = F.sum(rel / _discount(F.col("rank"))).alias("dcg")
+    per = _per_search(rows, length, extra_first, dcg, F.sum(rel).alias("_relevant"))
+    ideal = F.when(F.col("_relevant") > 0, ideal_dcg_binary(F.col("_relevant"))).otherwise(F.lit(0.0))
+    return _with_ndcg(per.withColumn("idcg", ideal).drop("_relevant"))
+
+
+# Positions whose discounts are summed in one row.
+_BLOCK = 1000
+
+
+def dcg_of_gains(rows: DataFrame) -> DataFrame:
+    """``dcg`` and ``idcg`` per search from its results' ``rank`` and ``gain``.
+
+    Results of one gain stand together in the ideal order, so it is enough to count them:
+    their share of the ideal score is the gain times the discounts of the positions they
+    take. Only a search's distinct gains are put in order, never its results. Searches
+    without any gain give no row.
+    """
+    gains = rows.where("gain > 0").groupBy("searchId", "gain").agg(
+        F.count("*").alias("n"), F.sum(F.col("gain") / _discount(F.col("rank"))).alias("dcg")
     )
-    w = F.window(F.col("firstAt"), length)
-    per = per.withColumn("_w", w).withColumn("window_start", F.col("_w.start")).withColumn(
-        "window_end", F.col("_w.end")
-    ).drop("_w")
-    per = per.withColumn("idcg", ideal_dcg_binary(F.col("_relevant"))).withColumn(
-        "idcg", F.when(F.col("_relevant") > 0, F.col("idcg")).otherwise(F.lit(0.0))
+    better = Window.partitionBy("searchId").orderBy(F.desc("gain")).rowsBetween(Window.unboundedPreceding, -1)
+    gains = gains.withColumn("better", F.coalesce(F.sum("n").over(better), F.lit(0)))
+    last = F.col("better") + F.col("n")
+    blocks = gains.select("*", F.explode(F.sequence(F.col("better"), last - 1, F.lit(_BLOCK))).alias("start"))
+    positions = F.sequence(F.col("start") + 1, F.least(F.col("start") + _BLOCK, last))
+    discounts = F.aggregate(positions, F.lit(0.0), lambda total, position: total + 1 / _discount(position))
+    return blocks.groupBy("searchId").agg(
+        F.sum(F.when(F.col("start") == F.col("better"), F.col("dcg"))).alias("dcg"),
+        F.sum(F.col("gain") * discounts).alias("idcg"),
     )
-    return per.drop("_relevant").withColumn("ndcg", F.when(F.col("idcg") > 0, F.col("dcg") / F.col("idcg")))
+
+
+def _ctr_ndcg_searches(enriched: DataFrame, length: str, extra_first: Iterable[str] = ()) -> DataFrame:
+    """nDCG per search with each product's click-through rate in the window as its gain.
+
+    Searches and rates are written before results are joined with them, so that a huge
+    search or a sponsored product can be split over tasks.
+    """
+    rows = _ranked(enriched)
+    searches = written(_per_search(rows, length, extra_first), "searches")
+    rows = rows.select("searchId", "productId", "rank", "isViewed", "isClicked").join(searches.select("searchId", "window_start"), "searchId")
+    rates = written(product_ctr_in_window(rows.where("productId IS NOT NULL")), "product-rates")
+    scores = dcg_of_gains(rows.join(rates.withColumnRenamed("_ctr", "gain"), ["window_start", "productId"]))
+    scored = searches.join(scores, "searchId", "left")
+    return _with_ndcg(scored.withColumns({c: F.coalesce(c, F.lit(0.0)) for c in ("dcg", "idcg")}))
 
 
 def ndcg_searches(enriched: DataFrame, relevance: str = "click", length: str = DAY, extra_first=()) -> DataFrame:
@@ -215,13 +222,7 @@ def ndcg_searches(enriched: DataFrame, relevance: str = "click", length: str = D
     if relevance == "click":
         return _click_ndcg_searches(enriched, length, extra_first)
     if relevance == "ctr":
-        rows = _search_windows(enriched, length)
-        ctr = product_ctr_in_window(rows)
-        # The CTR table has one row per (window, product): it is an aggregate and
-        # adaptive execution broadcasts it when small, or splits hot products.
-        with_rel = rows.join(ctr, ["window_start", "productId"], "left")
-        rel = F.when(F.col("productId").isNull(), F.lit(0.0)).otherwise(F.coalesce(F.col("_ctr"), F.lit(0.0)))
-        return ndcg_per_search(with_rel, rel, extra_first)
+        return _ctr_ndcg_searches(enriched, length, extra_first)
     raise ValueError(f"unknown relevance mode {relevance!r}")
 
 

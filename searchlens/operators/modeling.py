@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.stats import safe_ratio
+from searchlens.session import written
 
 # ------------------------------------------------------------ beta-binomial prior
 
@@ -37,11 +38,12 @@ def fit_beta_prior(counts: DataFrame):
     ``counts`` has one row per product with ``viewed`` >= 1 and ``clicked``. The
     likelihood is a sum over clicks, over views without click and over views, so three
     one-dimensional histograms hold all it needs. Returns (alpha, beta), or (None, None)
-    without a finite maximum: the counts are then no more spread out than binomial ones.
+    without a finite maximum: the counts are then no more spread out than binomial ones, or
+    so much that every product has no clicks or nothing else.
     """
     v, c = F.col("viewed").cast("double"), F.col("clicked").cast("double")
-    views, clicks = counts.agg(F.sum(v), F.sum(c)).first()
-    if not clicks or clicks == views:
+    views, clicks, mixed = counts.agg(F.sum(v), F.sum(c), F.count_if((c > 0) & (c < v))).first()
+    if not clicks or clicks == views or not mixed:
         return None, None
     p = clicks / views
     excess = counts.agg(F.sum(c * (c - 1) / p + (v - c) * (v - c - 1) / (1 - p) - v * (v - 1))).first()[0]
@@ -151,7 +153,8 @@ def encode_click_rates(rows: DataFrame, keys=CLICK_FEATURES) -> DataFrame:
     rate = (clicks + m p0) / (rows + m) over training rows with that value, p0
     the training click share. Training rows leave their own label out, so no
     feature is built from its own target; a value never seen in training gets
-    p0. Every statistic is a grouped count joined back on its key.
+    p0. Every statistic is a grouped count, written and joined back on its key, so that
+    guests or a busy shopper can be split over tasks.
     """
     train = rows.where(F.col("_is_train"))
     p0 = train.select(F.avg(F.col("label"))).scalar()
@@ -162,7 +165,7 @@ def encode_click_rates(rows: DataFrame, keys=CLICK_FEATURES) -> DataFrame:
         stats = train.groupBy(key).agg(
             F.count(F.lit(1)).cast("double").alias("_n"), F.sum("label").alias("_c")
         )
-        out = out.join(stats, key, "left")
+        out = out.join(written(stats, "click-rates"), key, "left")
         n = F.coalesce(F.col("_n"), F.lit(0.0)) - own_n
         c = F.coalesce(F.col("_c"), F.lit(0.0)) - own_c
         rate = (c + F.lit(PRIOR_WEIGHT) * p0) / (n + F.lit(PRIOR_WEIGHT))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from searchlens.functions.json import parse_object
 from searchlens.functions.stats import safe_ratio
 from searchlens.functions.time import event_date, parse_event_time, seconds_between
 from searchlens.operators.metrics import count_if
+from searchlens.session import written
 
 
 def dedupe_events(envelopes: DataFrame) -> DataFrame:
@@ -37,14 +40,14 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return reason
 
 
-def record_checks(records: DataFrame) -> DataFrame:
+def record_checks(records: DataFrame, decoded: Iterable[str] = ()) -> DataFrame:
     """Every topic record with ``reason``: the first failing check, NULL when it passes.
 
     Order: unreadable, no_event_type, unknown_event_type, bad_time, bad_payload.
-    One envelope parse and one payload parse per record.
+    One envelope parse and one payload parse per record. ``decoded`` names the typed fields
+    to add from them: eventType, and those of the payload.
     """
-    text = F.col("value").cast("string")
-    r = records.select("*", parse_object(text, schemas.ENVELOPE).alias("_e"))
+    r = records.select("*", parse_object(F.col("value").cast("string"), schemas.ENVELOPE).alias("_e"))
     r = r.select("*", parse_object(F.col("_e.payload"), schemas.PAYLOAD).alias("_p"))
     et = F.col("_e.eventType")
     is_interaction = et.isin(*schemas.INTERACTION_TYPES)
@@ -64,7 +67,9 @@ def record_checks(records: DataFrame) -> DataFrame:
             (bad_payload, "bad_payload"),
         ]
     )
-    return r.withColumn("reason", reason).drop("_e", "_p")
+    fields = {name: F.col(f"_p.{name}") for name in schemas.PAYLOAD.fieldNames()}
+    fields |= {"eventType": et, "recordedAt": parse_event_time(F.col("_p.recordedAt"))}
+    return r.select(*records.columns, reason.alias("reason"), *[fields[name].alias(name) for name in decoded])
 
 
 def quarantine_bad_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,9 +86,8 @@ def legacy_line_checks(lines: DataFrame) -> DataFrame:
     Order: blank, unreadable, no_type, unknown_type, bad_time, repeated. A line
     is repeated when an earlier line (by source_file, line_no) with the same
     text passed every other check. The first occurrence per text is found with a
-    partial aggregate and joined back on the text, so a hot repeated line is
-    pre-aggregated per task and only skews one join partition, which adaptive
-    execution splits.
+    partial aggregate and written before it is joined back on the text, so that a line
+    repeated very often can be split over tasks.
     """
     v = F.col("value")
     flat = lines.select("*", parse_object(v, schemas.FLAT_RECORD).alias("_f"))
@@ -100,6 +104,7 @@ def legacy_line_checks(lines: DataFrame) -> DataFrame:
     first = good.groupBy(F.col("value").alias("_value")).agg(
         F.min(F.struct("source_file", "line_no")).alias("_first")
     )
+    first = written(first, "first-lines")
     joined = good.join(first, good["value"] == first["_value"], "left")
     is_first = (F.col("_first.source_file") == F.col("source_file")) & (F.col("_first.line_no") == F.col("line_no"))
     good = joined.withColumn("reason", F.when(~is_first, F.lit("repeated"))).drop("_value", "_first")

@@ -180,10 +180,8 @@ def cart_abandonment_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 DIMS = ("pageType", "country", "appVersion")
 
 
-def dimension_counts(spark: SparkSession, tables_dir: str, length: str = metrics.DAY) -> DataFrame:
-    """Partial counts of all four metrics per (window, pageType, country, appVersion)."""
-    intervals = inputs.country_intervals(spark, tables_dir)
-    events = inputs.decoded_once(spark, tables_dir)
+def dimension_counts(events: DataFrame, intervals: DataFrame, length: str = metrics.DAY) -> DataFrame:
+    """Partial counts of all four metrics per (window, pageType, country, appVersion) from typed events."""
     enriched = inputs.enriched_from(events)
     s = inputs.flagged_from(events, "results", "userId", "pageType", "appVersion")
     s = metrics.with_window(dimensions.with_country(s, intervals), "recordedAt", length)
@@ -194,15 +192,23 @@ def dimension_counts(spark: SparkSession, tables_dir: str, length: str = metrics
     return breakdown.family_counts(s, e, n, [*WINDOW_COLS, *DIMS])
 
 
+def rolled_up_metrics(events: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Daily metrics of typed events with all subtotals (levels 0-3)."""
+    rolled = breakdown.rollup_counts(dimension_counts(events, intervals), WINDOW_COLS, DIMS)
+    return breakdown.with_ratios(rolled, [*WINDOW_COLS, "level", *DIMS])
+
+
 def metrics_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rates and nDCG by page type, shopper country and app version."""
-    return breakdown.with_ratios(dimension_counts(spark, tables_dir), [*WINDOW_COLS, *DIMS])
+    return breakdown.with_ratios(
+        dimension_counts(inputs.decoded_once(spark, tables_dir), inputs.country_intervals(spark, tables_dir)),
+        [*WINDOW_COLS, *DIMS],
+    )
 
 
 def rollup_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily metrics rolled up to subtotals (levels 0-3) by summing numerators and denominators."""
-    rolled = breakdown.rollup_counts(dimension_counts(spark, tables_dir), WINDOW_COLS, DIMS)
-    return breakdown.with_ratios(rolled, [*WINDOW_COLS, "level", *DIMS])
+    return rolled_up_metrics(inputs.decoded_once(spark, tables_dir), inputs.country_intervals(spark, tables_dir))
 
 
 def ranker_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from searchlens import schemas
 from searchlens.operators import attribution, decode, dimensions, metrics
-from searchlens.session import new_work_dir, use_utc
+from searchlens.session import use_utc, written
 from searchlens.sources import tables
 
 
@@ -25,13 +25,6 @@ def decoded_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written(decode.parse_payloads(env, schemas.PAYLOAD.fieldNames(), keep=["eventType"]), "typed-events")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a fresh folder under the shared one and read back."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def of_type(events: DataFrame, event_type: str, fields) -> DataFrame:
     """The typed events of one type with that type's fields."""
     return events.where(F.col("eventType") == event_type).select(*fields)
@@ -76,11 +69,7 @@ def flagged_searches(spark: SparkSession, tables_dir: str, *cols: str) -> DataFr
 
 
 def country_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """When each shopper was in which country.
-
-    Written first: Spark splits a shopper with very many events over tasks only if both
-    sides of the join come straight from a shuffle, without a window or an aggregate between.
-    """
+    """When each shopper was in which country, written so that a busy shopper's events can be split over tasks."""
     use_utc(spark)
     return written(dimensions.country_intervals(tables.read_shopper_profiles(spark, tables_dir)), "country-intervals")
 

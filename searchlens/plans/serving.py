@@ -13,18 +13,15 @@ from pyspark.sql import functions as F
 
 from searchlens import schemas
 from searchlens.operators import (
-    attribution,
     breakdown,
-    decode,
     dimensions,
     funnel,
     late,
     legacy,
-    metrics,
     quality,
 )
 from searchlens.plans import batch, inputs
-from searchlens.session import new_work_dir, use_utc
+from searchlens.session import new_work_dir, use_utc, written
 from searchlens.sources import tables
 
 METRIC_COLUMNS = ("date", "window_start", "window_end", "level", *batch.DIMS, *breakdown.OUTPUT)
@@ -39,63 +36,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # ---------------------------------------------------------------- daily metrics
 
 
-def compute_search_metrics(
-    envelopes: DataFrame, profiles: DataFrame, enriched: DataFrame | None = None
-) -> DataFrame:
-    """Daily metrics with subtotals (levels 0-3) from decoded envelopes and profiles.
-
-    ``enriched`` may be given when the attributed results were already built
-    (the serving job writes them once and reads them back).
-    """
-    searches = decode.decode_searches(envelopes)
-    inter = decode.decode_interactions(envelopes)
-    if enriched is None:
-        enriched = attribution.enrich_results(decode.decode_results(envelopes), inter)
-    intervals = dimensions.country_intervals(profiles)
-    s = metrics.distinct_searches(searches, "results", "userId", "pageType", "appVersion")
-    s = attribution.flag_successful_searches(s, inter)
-    s = metrics.with_window(dimensions.with_country(s, intervals), "recordedAt", metrics.DAY)
-    e = enriched.where(F.col("recordedAt").isNotNull())
-    e = metrics.with_window(dimensions.with_country(e, intervals), "recordedAt", metrics.DAY)
-    n = metrics.ndcg_searches(enriched, "click", metrics.DAY, extra_first=("pageType", "appVersion", "userId"))
-    n = dimensions.with_country(n, intervals, "userId", "firstAt")
-    counts = breakdown.family_counts(s, e, n, [*batch.WINDOW_COLS, *batch.DIMS])
-    rolled = breakdown.rollup_counts(counts, batch.WINDOW_COLS, batch.DIMS)
-    out = breakdown.with_ratios(rolled, [*batch.WINDOW_COLS, "level", *batch.DIMS])
-    return out.withColumn("date", F.to_date("window_start")).select(*METRIC_COLUMNS)
-
-
 def run_search_metrics(
     spark: SparkSession,
     records: DataFrame,
     profiles: DataFrame,
     table_path: str,
     quarantine_path: str,
-    work_dir: str,
 ) -> DataFrame:
     """The daily serving job, from raw topic records to a date-partitioned metrics table.
 
-    1. Validate records; failures go to ``quarantine_path`` with their reason
-       (metrics still use every decodable record, as the metric definitions say).
-    2. Decode envelopes once and drop repeated deliveries; the result is written
-       to ``work_dir`` so later steps read columnar data instead of parsing JSON
-       again.
-    3. Attribute interactions to results once and write the enriched results
-       (one row per result with its flags) to ``work_dir``.
-    4. Attach country, compute metrics by dimension and roll them up.
-    5. Write partitioned by date, replacing only the dates written.
+    1. Decode and validate each record once, into a table of typed events with the reason
+       why a record cannot be used. All later steps read its columns.
+    2. Write the failing records with their reason to ``quarantine_path`` (metrics still
+       use every decodable record, as the metric definitions say).
+    3. Attribute interactions, attach countries, compute metrics by dimension and roll up.
+    4. Write partitioned by date, replacing only the dates written.
     """
     use_utc(spark)
-    _, failed = quality.quarantine_bad_records(records)
-    failed.write.mode("overwrite").parquet(quarantine_path)
-    decoded = f"{work_dir}/envelopes"
-    decode.decode_envelopes(records).distinct().write.mode("overwrite").parquet(decoded)
-    envelopes = spark.read.parquet(decoded)
-    enriched_path = f"{work_dir}/enriched_results"
-    attribution.enrich_results(decode.decode_results(envelopes), decode.decode_interactions(envelopes)).write.mode(
-        "overwrite"
-    ).parquet(enriched_path)
-    out = compute_search_metrics(envelopes, profiles, spark.read.parquet(enriched_path))
+    typed = ("eventType", *schemas.PAYLOAD.fieldNames())
+    checked = quality.record_checks(records, decoded=typed).select("partition", "offset", "reason", *typed)
+    checked = written(checked, "checked-events")
+    checked.where("reason IS NOT NULL").select("partition", "offset", "reason").write.mode("overwrite").parquet(quarantine_path)
+    intervals = written(dimensions.country_intervals(profiles), "country-intervals")
+    events = checked.where(F.col("eventType").isin(*schemas.EVENT_TYPES)).select(*typed)
+    out = batch.rolled_up_metrics(events, intervals).withColumn("date", F.to_date("window_start")).select(*METRIC_COLUMNS)
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_path)
     return spark.read.parquet(table_path).select(*METRIC_COLUMNS)
 
@@ -110,7 +74,6 @@ def serve_search_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.read_shopper_profiles(spark, tables_dir),
         f"{work}/search_metrics",
         f"{work}/quarantine",
-        work,
     )
 
 
@@ -217,12 +180,12 @@ def merge_profiles(spark: SparkSession, changes: DataFrame, table_path: str, buc
     if _exists(spark, history_path):
         history = spark.read.parquet(history_path).select(*history_cols, "bucket")
         same = [changes[c].eqNullSafe(history[c]) for c in (*history_cols, "bucket")]
-        changes = inputs.written(changes.join(history, same, "left_anti"), "new-versions")
+        changes = written(changes.join(history, same, "left_anti"), "new-versions")
         touched = [row.bucket for row in changes.select("bucket").distinct().collect()]  # at most ``buckets``
         merged = history.where(F.col("bucket").isin(touched)).union(changes)
     else:
         merged = changes
-    merged = inputs.written(merged, "merged-versions")
+    merged = written(merged, "merged-versions")
     current = dimensions.current_shopper_profiles(merged.select(*history_cols)).select("*", bucket)
     for rows, path in ((current, current_path), (merged, history_path)):
         writer = rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -251,14 +214,14 @@ def correct_served_counts(spark: SparkSession, corrections: DataFrame, table_pat
     served = spark.read.schema(LANDED_SCHEMA).parquet(table_path).where(F.col("date").isin(dates))
     same = (served["window_start"] == corrections["window_start"]) & served["eventType"].eqNullSafe(corrections["eventType"])
     kept = served.join(corrections, same, "left_anti")
-    merged = inputs.written(kept.select(*LANDED_COLUMNS).union(corrections.select(*LANDED_COLUMNS)), "corrected-counts")
+    merged = written(kept.select(*LANDED_COLUMNS).union(corrections.select(*LANDED_COLUMNS)), "corrected-counts")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_path)
 
 
 def correct_live_counts(spark: SparkSession, tables_dir: str, served_path: str) -> DataFrame:
     """Find the per-minute counts that the live job published too low, and correct the served table."""
     arrivals = inputs.envelopes(spark, tables_dir, keep=["timestamp", "partition", "offset"])
-    wrong = inputs.written(late.live_counts(arrivals).where("missing > 0"), "late-counts")
+    wrong = written(late.live_counts(arrivals).where("missing > 0"), "late-counts")
     correct_served_counts(spark, wrong.withColumn("date", F.to_date("window_start")), served_path)
     return wrong
 

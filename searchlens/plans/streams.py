@@ -1,45 +1,42 @@
-"""Streaming jobs over a landed topic table, replayed in arrival order.
+"""Streaming jobs over landed tables.
 
-Each job replays the table through its streaming query (one micro-batch per
-``REPLAY_STEP`` of broker time, then a restart from the checkpoint) into a file sink under
-the session's shared folder, and returns the sink's rows read back. Against a
-live broker the same transformations run with ``sources.read_topic_stream`` and
-a Kafka sink.
+Each job streams its table, where it lies, through its streaming query into a file sink
+under the session's shared folder, and returns the sink's rows read back. Against a live
+broker the same transformations run with ``sources.read_topic_stream`` and a Kafka sink.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens import schemas
 from searchlens.session import new_work_dir, use_utc
-from searchlens.sources import tables
-from searchlens.sources.topic import read_landed_lines_stream, read_landed_topic_stream
-from searchlens.streaming import jobs, sinks
-from searchlens.streaming.replay import replay
+from searchlens.sources.topic import read_landed_table_stream
+from searchlens.streaming import jobs, live, sinks
+from searchlens.streaming.replay import QueryStarter, drain, state_settings
 
 
-# Broker time per replayed micro-batch.
-REPLAY_STEP = timedelta(days=3)
+def feed(spark: SparkSession, tables_dir: str, name: str, start: QueryStarter, work_dir: str) -> None:
+    """Run the queries that ``start`` builds over a landed table, streamed where it lies."""
+    drain(spark, read_landed_table_stream(spark, tables_dir, name), start)
 
 
-def _replay_records(spark: SparkSession, tables_dir: str, name: str, build, sink: str = "records", **table_opts):
-    """Replays event_log through ``build(stream) -> DataFrame`` into a sink; returns the output folder."""
+def _run(spark: SparkSession, tables_dir: str, job: str, build, sink: str = "records", table: str = "event_log", **options) -> str:
+    """Runs ``build(stream) -> DataFrame`` over a landed table into a sink; returns the output folder."""
     use_utc(spark)
-    work = new_work_dir(spark, name)
-    out, ck = f"{work}/output", f"{work}/checkpoint"
+    work = new_work_dir(spark, job)
+    out, checkpoint = f"{work}/output", f"{work}/checkpoint"
 
     def start(stream, trigger):
         rows = build(stream)
         if sink == "records":
-            return sinks.start_topic_sink(sinks.windowed_records(rows), ck, path=out, trigger=trigger)
-        return sinks.start_table_sink(rows, ck, out, trigger=trigger, **table_opts)
+            return sinks.start_topic_sink(sinks.windowed_records(rows), checkpoint, path=out, trigger=trigger)
+        return sinks.start_table_sink(rows, checkpoint, out, trigger=trigger, **options)
 
-    records = tables.read_topic_records(spark, tables_dir)
-    replay(spark, records, lambda folder: read_landed_topic_stream(spark, folder), start, work, step=REPLAY_STEP)
+    feed(spark, tables_dir, table, start, work)
     return out
 
 
@@ -49,31 +46,31 @@ def _read_records(spark: SparkSession, folder: str, value_schema: str) -> DataFr
 
 def stream_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live job: closed one-minute windows of records per eventType, emitted once each."""
-    out = _replay_records(spark, tables_dir, "stream_event_counts", jobs.event_counts)
+    out = _run(spark, tables_dir, "stream_event_counts", jobs.event_counts)
     return _read_records(spark, out, "eventType string, count bigint")
 
 
 def stream_zero_result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live job: closed one-minute windows of zero-result searches."""
-    out = _replay_records(spark, tables_dir, "stream_zero_result_counts", jobs.zero_result_counts)
+    out = _run(spark, tables_dir, "stream_zero_result_counts", jobs.zero_result_counts)
     return _read_records(spark, out, "count bigint")
 
 
 def stream_zero_result_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero-result rate per closed one-minute window, copies counted once."""
-    out = _replay_records(spark, tables_dir, "stream_zero_result_rate", jobs.zero_result_rate)
+    out = _run(spark, tables_dir, "stream_zero_result_rate", jobs.zero_result_rate)
     return _read_records(spark, out, "searches bigint, zeroResultSearches bigint, zeroResultRate double")
 
 
 def stream_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Success rate per one-minute window, one shared watermark on the mixed log."""
-    out = _replay_records(spark, tables_dir, "stream_success_rate", jobs.success_rate)
+    out = _run(spark, tables_dir, "stream_success_rate", jobs.success_rate)
     return _read_records(spark, out, "searches bigint, successful bigint, successRate double")
 
 
 def stream_click_through_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CTR per one-minute window, chained after streaming enrichment in one query."""
-    out = _replay_records(
+    out = _run(
         spark, tables_dir, "stream_click_through_rate", lambda s: jobs.click_through_rate(jobs.enrich_results(s))
     )
     return _read_records(spark, out, "results bigint, viewed bigint, clicked bigint, ctr double")
@@ -81,14 +78,14 @@ def stream_click_through_rate(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_ndcg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean click nDCG per one-minute window, chained after enrichment and per-search sessions."""
-    out = _replay_records(spark, tables_dir, "stream_ndcg", lambda s: jobs.ndcg(jobs.enrich_results(s)))
+    out = _run(spark, tables_dir, "stream_ndcg", lambda s: jobs.ndcg(jobs.enrich_results(s)))
     return _read_records(spark, out, "searches bigint, scored bigint, ndcg double")
 
 
 def stream_enrich_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each result once with final flags, written to a table."""
     cols = [*schemas.RESULT_FIELDS, "isViewed", "isClicked", "isAddedToCart", "isPurchased"]
-    out = _replay_records(
+    out = _run(
         spark, tables_dir, "stream_enrich_results", lambda s: jobs.enrich_results(s).select(*cols), sink="table"
     )
     return spark.read.parquet(out).select(*cols)
@@ -96,13 +93,13 @@ def stream_enrich_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each envelope key passed on once, written to a table."""
-    out = _replay_records(spark, tables_dir, "stream_dedupe_events", jobs.dedupe_events, sink="table")
+    out = _run(spark, tables_dir, "stream_dedupe_events", jobs.dedupe_events, sink="table")
     return spark.read.parquet(out).select("key", "eventType", "payload", "recordedAt")
 
 
 def stream_first_event_per_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest click per searched product and burst of activity (session windows)."""
-    out = _replay_records(spark, tables_dir, "stream_first_event_per_result", jobs.first_event_per_result, sink="table")
+    out = _run(spark, tables_dir, "stream_first_event_per_result", jobs.first_event_per_result, sink="table")
     return spark.read.parquet(out)
 
 
@@ -133,26 +130,39 @@ def stream_archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
             ),
         ]
 
-    records = tables.read_topic_records(spark, tables_dir)
-    replay(spark, records, lambda folder: read_landed_topic_stream(spark, folder), start, work, step=REPLAY_STEP)
+    feed(spark, tables_dir, "event_log", start, work)
     return spark.read.schema(ARCHIVE_SCHEMA).json(archive).select("key", "eventType", "payload", "recordedAt", "date")
 
 
 def stream_flat_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Legacy flat lines per one-minute window and type, as a stream without a schema.
+    """Legacy flat lines per one-minute window and type, as a stream without a schema."""
+    out = _run(spark, tables_dir, "stream_flat_event_counts", jobs.flat_event_counts, table="legacy_event_lines")
+    return _read_records(spark, out, "type string, count bigint")
 
-    Lines are replayed in order of their landed file, one day of files per
-    micro-batch.
-    """
-    use_utc(spark)
-    work = new_work_dir(spark, "stream_flat_event_counts")
-    out, ck = f"{work}/output", f"{work}/checkpoint"
-    lines = tables.read_legacy_lines(spark, tables_dir)
-    landed = F.try_to_timestamp(F.regexp_extract("source_file", r"dt=(\d{4}-\d{2}-\d{2})", 1), F.lit("yyyy-MM-dd"))
-    lines = lines.withColumn("_landed", landed)
 
-    def start(stream, trigger):
-        return sinks.start_topic_sink(sinks.windowed_records(jobs.flat_event_counts(stream)), ck, path=out, trigger=trigger)
+def run_live_jobs(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """All live jobs together, each publishing to its own output topic; returns the topics read back.
 
-    replay(spark, lines, lambda folder: read_landed_lines_stream(spark, folder), start, work, time_col="_landed", step=REPLAY_STEP)
-    return _read_records(spark, out, "type string, count bigint")
+    Run again with the same ``work_dir``, the jobs go on from their checkpoints with what
+    has been landed since.
+    """
+    use_utc(spark)
+    work = work_dir or new_work_dir(spark, "run_live_jobs")
+
+    def starter(name: str, job: live.LiveJob):
+        def start():
+            stream = read_landed_table_stream(spark, tables_dir, job.source)
+            checkpoint, topic = f"{work}/checkpoints/{name}", f"{work}/topics/{name}"
+            return sinks.start_topic_sink(job.records(stream), checkpoint, path=topic, trigger={"availableNow": True})
+
+        return start
+
+    starters = {name: starter(name, job) for name, job in live.LIVE_JOBS.items()}
+    for _ in range(2):  # the second time emits the windows that the last records closed
+        with state_settings(spark):
+            live.supervise(starters)
+    topics = [
+        spark.read.schema("key string, value string").parquet(f"{work}/topics/{name}").select(F.lit(name).alias("job"), "key", "value")
+        for name in starters
+    ]
+    return reduce(DataFrame.union, topics)

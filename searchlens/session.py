@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. All event times are instants handled in UTC, and the
 # adaptive executor re-plans joins (runtime broadcast of small sides, skew splits).
@@ -52,6 +52,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/searchlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder under the shared one and read back.
+
+    For tables that several steps read, and for aggregates before a join on their key: Spark
+    splits a key with very many rows over tasks only if both sides of the join come straight
+    from a shuffle, without an aggregate or a window between.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Number of cores the jobs can use at once (the cluster's default parallelism)."""
     try:

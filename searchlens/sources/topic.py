@@ -47,3 +47,17 @@ def read_landed_topic_stream(spark: SparkSession, folder: str, max_files_per_tri
 def read_landed_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy JSON lines landed as Parquet files, read as a stream."""
     return spark.readStream.schema(schemas.LEGACY_LINE).parquet(f"{folder}/*")
+
+
+def read_landed_table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A landed table, ``event_log`` or ``legacy_event_lines``, read as a stream where it lies.
+
+    All its files are one micro-batch, unless ``files_per_batch`` bounds them. Bounded
+    batches take the oldest files first, which is their order of arrival if they were landed
+    as they arrived.
+    """
+    reader = spark.readStream.schema({"event_log": schemas.TOPIC_RECORD, "legacy_event_lines": schemas.LEGACY_LINE}[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    # Only a pattern finds both a table in a folder and one in a single file.
+    return reader.parquet(f"{tables_dir}/{name}.{{parquet}}")

@@ -95,9 +95,15 @@ def enrich_results(records: DataFrame, watermark: str = WATERMARK, horizon: str
         F.col("eventType").alias("_type"),
         F.col(EVENT_TIME).alias("_t"),
     )
+    # Results without both keys match nothing. They are joined on their own id, as NULL
+    # keys would all go to one state partition.
+    has_keys = F.col("searchId").isNotNull() & F.col("productId").isNotNull()
+    res = res.withColumn("_has_keys", has_keys).withColumn("_skey", F.when(has_keys, F.col("searchId")).otherwise(F.col("id")))
+    res = res.withColumn("_pkey", F.coalesce("productId", F.lit("")))
     cond = (
-        (res["searchId"] == inter["_sid"])
-        & (res["productId"] == inter["_pid"])
+        (res["_skey"] == inter["_sid"])
+        & (res["_pkey"] == inter["_pid"])
+        & res["_has_keys"]
         & within_horizon(inter["_t"], res[EVENT_TIME], horizon)
     )
     joined = res.join(inter, cond, "leftOuter")

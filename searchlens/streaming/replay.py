@@ -10,7 +10,8 @@ neither loses nor repeats output.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,43 @@ def _as_list(started) -> list[StreamingQuery]:
     return list(started) if isinstance(started, (list, tuple)) else [started]
 
 
+@contextmanager
+def state_settings(spark: SparkSession, partitions: int | None = None, store: str | None = ROCKSDB) -> Iterator[None]:
+    """Settings for the state of queries that are started inside; the session keeps its own.
+
+    ``partitions`` (default: the cluster's parallelism) fixes a query's shuffle and state
+    partitions at its first start. ``store`` is the state store's provider class: RocksDB
+    keeps state off the JVM heap and checkpoints it incrementally.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(partitions or parallelism(spark))}
+    if store:
+        settings[STATE_STORE_KEY] = store
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def drain(spark: SparkSession, stream: DataFrame, start_query: QueryStarter) -> None:
+    """Run queries over all that a stream has now.
+
+    They are started a second time from their checkpoints, which emits the windows that the
+    last records closed.
+    """
+    for _ in range(2):
+        with state_settings(spark):
+            started = _as_list(start_query(stream, {"availableNow": True}))
+        for query in started:
+            query.awaitTermination()
+
+
 def arrival_slices(spark: SparkSession, table: DataFrame, time_col: Column, step: timedelta) -> list[tuple]:
     """Consecutive [start, end) ranges of arrival time covering the table.
 
@@ -62,12 +100,8 @@ def replay(
 ) -> None:
     """Feed ``table`` slice by slice into a query built on ``read_stream(folder)``.
 
-    Rows without an arrival time go with the first slice. ``state_partitions``
-    (default: the cluster's default parallelism) fixes the shuffle and state
-    store partitions of the query; it is recorded in the checkpoint at the
-    first start and kept by every restart. ``state_store`` is the state store
-    provider class (RocksDB by default: join and window state lives off the JVM
-    heap and is checkpointed incrementally). With ``restart_every`` the queries
+    Rows without an arrival time go with the first slice. For ``state_partitions`` and
+    ``state_store`` see ``state_settings``. With ``restart_every`` the queries
     are stopped and started again from their checkpoints after every that many
     slices, as after a failure.
     """
@@ -76,25 +110,10 @@ def replay(
     slices = arrival_slices(spark, table, t, step)
     # The folder must exist before the file source starts watching it.
     table.limit(0).write.mode("append").parquet(f"{folder}/slice-00000")
-    partitions = state_partitions or parallelism(spark)
-
-    overrides = {"spark.sql.shuffle.partitions": str(partitions)}
-    if state_store:
-        overrides[STATE_STORE_KEY] = state_store
 
     def start(trigger: dict) -> list[StreamingQuery]:
-        # Started queries copy the session settings, so the overrides are local.
-        before = {k: spark.conf.get(k, None) for k in overrides}
-        for k, v in overrides.items():
-            spark.conf.set(k, v)
-        try:
+        with state_settings(spark, state_partitions, state_store):
             return _as_list(start_query(read_stream(folder), trigger))
-        finally:
-            for k, v in before.items():
-                if v is None:
-                    spark.conf.unset(k)
-                else:
-                    spark.conf.set(k, v)
 
     queries = start({"processingTime": "0 seconds"})
     try:

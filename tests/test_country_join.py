@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from searchlens.operators import dimensions
+from searchlens.session import written
 
 
 def _t(h: int) -> datetime:
@@ -30,3 +31,28 @@ def test_guests_get_null_country_and_never_match(spark):
     )
     got = {r.id: r.country for r in dimensions.with_country(events, intervals).collect()}
     assert got == {"e1": "DE", "e2": "FR", "e3": None, "e4": None, "e5": None}
+
+
+def test_busy_shopper_is_split_over_tasks(spark):
+    """One shopper behind nearly all events: the final plan deals that key to several tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        user = F.when(F.col("id") % 50 > 0, "crawler").otherwise(F.concat(F.lit("u"), "id"))
+        events = spark.range(0, 60_000, 1, 12).select("id", user.alias("userId"), F.timestamp_seconds("id").alias("recordedAt"))
+        versions = [("crawler", " de", _t(0), _t(1)), ("u100", "fr", _t(0), _t(1))]
+        profiles = spark.createDataFrame(versions, "user_id string, country string, signed_up_at timestamp, updated_at timestamp")
+        out = dimensions.with_country(events, written(dimensions.country_intervals(profiles), "intervals"))
+        assert len(out.collect()) == 60_000
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

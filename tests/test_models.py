@@ -48,3 +48,10 @@ def test_position_bias_recovers_a_known_curve(spark):
     out = {r["rank"]: r.relativeExamination for r in modeling.estimate_position_bias(df).collect()}
     assert sorted(out) == [1, 2, 3, 4]
     assert all(abs(out[k + 1] - e) < 0.08 for k, e in enumerate(examined))
+
+
+def test_no_prior_when_every_product_has_all_clicks_or_none(spark):
+    """The likelihood rises towards a prior of 0 and has no finite maximum."""
+    counts = spark.createDataFrame([("a", 5, 0), ("b", 7, 7), ("c", 3, 0), ("d", 2, 2)], "productId string, viewed long, clicked long")
+    rows = modeling.smoothed_ctr(counts).collect()
+    assert {(r.alpha, r.beta, r.smoothedCtr) for r in rows} == {(None, None, 9 / 17)}

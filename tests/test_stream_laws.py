@@ -10,12 +10,14 @@ import json
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from searchlens import schemas
 from searchlens.plans import batch, serving, streams
 from searchlens.session import new_work_dir
-from searchlens.sources.topic import read_landed_topic_stream
-from searchlens.streaming import sinks
+from searchlens.sources.tables import read_legacy_lines, read_topic_records
+from searchlens.sources.topic import read_landed_lines_stream, read_landed_topic_stream
+from searchlens.streaming import live, sinks
 from searchlens.streaming.replay import replay
 from tests.events import at, envelope, small_funnel_values, topic_table, ts
 
@@ -24,9 +26,19 @@ SECOND = dt.timedelta(seconds=1)
 
 @pytest.fixture
 def restarts(monkeypatch):
-    """Replay ten seconds of arrival per micro-batch and restart after every other one."""
-    monkeypatch.setattr(streams, "REPLAY_STEP", 10 * SECOND)
-    monkeypatch.setattr(streams, "replay", partial(replay, restart_every=2))
+    """Feed ten seconds of arrival per micro-batch and restart after every other one."""
+
+    def feed(spark, tables_dir, name, start, work_dir):
+        read_table, read_stream, time_col = {
+            "event_log": (read_topic_records, read_landed_topic_stream, "timestamp"),
+            "legacy_event_lines": (read_legacy_lines, read_landed_lines_stream, "landed"),
+        }[name]
+        table = read_table(spark, tables_dir)
+        if name == "legacy_event_lines":
+            table = table.selectExpr("*", "timestamp_seconds(line_no * 5) AS landed")
+        replay(spark, table, partial(read_stream, spark), start, work_dir, time_col=time_col, step=10 * SECOND, restart_every=2)
+
+    monkeypatch.setattr(streams, "feed", feed)
 
 
 def _event(kind, seconds, **payload):
@@ -131,3 +143,60 @@ def test_console_sinks_read_everything(spark):
     assert query.isActive
     assert sum(p["numInputRows"] for p in query.recentProgress) == len(small_funnel_values())
     query.stop()
+
+
+def test_live_jobs_go_on_where_they_stopped(spark, sf0001):
+    """The second half of both tables lands after a stop; each job still keeps its own rules."""
+    folder, work = new_work_dir(spark, "test-live"), new_work_dir(spark, "test-live-work")
+    events, lines = read_topic_records(spark, sf0001), read_legacy_lines(spark, sf0001)
+    middle = events.selectExpr("percentile_approx(timestamp, 0.5)").first()[0]
+    for earlier in (True, False):
+        is_half = (F.col("timestamp") < F.lit(middle)) == earlier
+        events.where(is_half).write.mode("append").parquet(f"{folder}/event_log.parquet")
+        lines.where((F.col("source_file") < "legacy/dt=2026-03-09") == earlier).write.mode("append").parquet(f"{folder}/legacy_event_lines.parquet")
+        records = streams.run_live_jobs(spark, folder, work)
+
+    def published(job, schema):
+        return sinks.read_windowed_records(records.where(F.col("job") == job), schema)
+
+    for job, schema, counts in (
+        ("stream_event_counts", "eventType string, count bigint", batch.event_counts(spark, sf0001)),
+        ("stream_zero_result_counts", "count bigint", batch.zero_result_counts(spark, sf0001)),
+        ("stream_flat_event_counts", "type string, count bigint", batch.flat_event_counts(spark, sf0001)),
+    ):
+        got, keys = published(job, schema), [c for c in counts.columns if c != "count"]
+        assert got.select(keys).distinct().count() == got.count()
+        # Late records may be missing from a window of the first half that was closed.
+        pairs = counts.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("count").alias("all"))
+        joined = got.join(pairs, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "full")
+        assert joined.where("all IS NULL OR count > all").count() == 0
+        latest = counts.agg(F.max("window_end")).first()[0]
+        due = joined.where(F.col("_window_end") <= F.lit(latest - dt.timedelta(minutes=2)))
+        assert due.where("count IS NULL").count() == 0
+        assert due.where("count = all").count() > 0.98 * due.count()
+    enriched = records.where("job = 'stream_enrich_results'")
+    assert enriched.select("key").distinct().count() == enriched.count() > 0.95 * batch.enrich_results(spark, sf0001).count()
+
+
+def test_supervisor_restarts_a_failed_job_and_raises_in_the_end(spark):
+    folder = new_work_dir(spark, "test-supervisor")
+    topic_table(spark, small_funnel_values()).write.parquet(f"{folder}/input/first")
+    seen, failures = {"steady": 0, "shaky": 0, "broken": 0}, {"steady": 0, "shaky": 2, "broken": 99}
+
+    def starter(name):
+        def take(rows, _):
+            if failures[name]:
+                failures[name] -= 1
+                raise ValueError("made up for the test")
+            seen[name] += rows.count()
+
+        def start():
+            stream = read_landed_topic_stream(spark, f"{folder}/input").writeStream.foreachBatch(take)
+            return stream.option("checkpointLocation", f"{folder}/{name}").trigger(availableNow=True).start()
+
+        return start
+
+    live.supervise({name: starter(name) for name in ("steady", "shaky")})
+    assert seen == {"steady": 22, "shaky": 22, "broken": 0}
+    with pytest.raises(ExceptionGroup):
+        live.supervise({"broken": starter("broken")}, restarts=1)
