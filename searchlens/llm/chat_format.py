@@ -126,7 +126,8 @@ def read_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE)
         said = F.substr(body, F.length(role) + len(template.open_after_role) + 1)
         return F.struct(unescape(role).alias("role"), unescape(said).alias("text"))
 
-    written = F.filter(F.split("formatted", template.close), lambda t: t != "")
+    # The mark is literal text, whatever its characters mean in a pattern.
+    written = F.filter(F.split("formatted", rf"\Q{template.close}\E"), lambda t: t != "")
     trained = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"]))
     return formatted.withColumn("formatted", text).select(
         "*", F.transform(written, parse).alias("turns"), F.array_join(trained, "").alias("loss_text")

@@ -9,10 +9,14 @@ from .common import saved
 
 
 def _to_smallest(links: DataFrame, name: str) -> DataFrame:
-    """Tie each node's neighbours to the smallest node among them and itself."""
+    """Tie each node's neighbours to the smallest node among them and itself.
+
+    The minimum is written before the join, so that the links of a node in the centre of a
+    large group can be split over tasks.
+    """
+    least = links.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("node"), F.least("a", "least").alias("least"))
     return (
-        links.groupBy("a").agg(F.min("b").alias("least"))
-        .select(F.col("a").alias("node"), F.least("a", "least").alias("least"))
+        saved(least, "least-neighbours")
         .join(links, F.col("node") == F.col("a"))
         .select("node", "b", "least")
         .alias(name)

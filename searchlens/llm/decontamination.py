@@ -19,23 +19,36 @@ MASKS = (
     (0, 1, 3, 6, 7, 9),
     (0, 2, 3, 5, 8, 9),
 )
+# Further masks for items shorter than a window. With them, every such item of six words or
+# more is found with a fifth of its words replaced, wherever they stand.
+SHORT_MASKS = (
+    (0, 1, 2, 3),
+    (0, 1, 2, 4),
+    (0, 1, 3, 4),
+)
 # One bit per value of the lowest bits of a seed hash.
 FILTER_BITS = 26
 WINDOW = 13
+# Shorter items say too little to tell a leak from chance.
+LEAST_WORDS = 6
 
 
-def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(words: np.ndarray, short: bool) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all masks at all positions where they fit, and those positions."""
-    found = [run_hashes(words, mask) + np.uint64(k) for k, mask in enumerate(MASKS)]
+    masks = MASKS + SHORT_MASKS if short else MASKS
+    found = [run_hashes(words, mask) + np.uint64(k) for k, mask in enumerate(masks)]
     return np.concatenate(found), np.concatenate([np.arange(len(f)) for f in found])
 
 
 def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for item, text in zip(batch["item"].to_pylist(), batch["text"].to_pylist()):
-            seeds, at = _seeds(word_hashes(text, BARE_WORDS))
+            words = word_hashes(text, BARE_WORDS)
+            short = LEAST_WORDS <= len(words) < WINDOW
+            seeds, at = _seeds(words if len(words) >= LEAST_WORDS else words[:0], short)
             item_ids = pa.array([item] * len(seeds), batch.schema.field("item").type)
-            yield pa.RecordBatch.from_arrays([item_ids, pa.array(seeds.view(np.int64)), pa.array(at)], ["item", "seed", "item_at"])
+            columns = [item_ids, pa.array(seeds.view(np.int64)), pa.array(at), pa.array([short] * len(seeds), pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["item", "seed", "item_at", "short"])
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -82,7 +95,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8, id
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("item IS NOT NULL").distinct()
     kind = items.schema["item"].dataType.simpleString()
-    seeds = saved(items.mapInArrow(_seed_rows, f"item {kind}, seed long, item_at long"), "benchmark-seeds")
+    seeds = saved(items.mapInArrow(_seed_rows, f"item {kind}, seed long, item_at long, short boolean"), "benchmark-seeds")
+    # Documents need the further masks only if there are short items.
+    any_short = bool(seeds.where("short").head(1))
     bitmap = docs.sparkSession.sparkContext.broadcast(_seed_filter(seeds))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     id_kind = texts.schema["id"].dataType.simpleString()
@@ -93,7 +108,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8, id
             rows, found, places = [], [], []
             for row, text in enumerate(batch["text"].to_pylist()):
                 words = word_hashes(text, BARE_WORDS)
-                seed, at = _seeds(words)
+                seed, at = _seeds(words, any_short)
                 low = seed & mask
                 hit = (table[(low >> np.uint64(6)).astype(np.int64)] >> (low & np.uint64(63))) & np.uint64(1) > 0
                 rows.append(np.full(hit.sum(), row))

@@ -19,17 +19,17 @@ def _line_keys(lines: Column, min_chars: int) -> Column:
     return F.transform(lines, key)
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep a line that several documents share only in the document with the smallest id.
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep a line that at least ``min_docs`` documents share only in the one with the smallest id.
 
     Lines are compared without surrounding ASCII white space and with A-Z in lower
     case; lines shorter than ``min_chars`` code points then always stay. Returns the
     columns of ``docs`` with the shortened text, plus ``n_lines`` (lines before) and
     ``n_dropped``.
 
-    Only line hashes and positions are shuffled to find the repeats. Each hash is
-    reduced to its smallest and largest document id before the shuffle, so a line
-    that a third of all documents hold is one row per task.
+    Only line hashes, ids and positions are shuffled. Documents are counted in two steps,
+    first per line and document, so a line that a third of all documents hold is spread
+    over all tasks.
 
     * NULL or empty text is one empty line and stays empty text.
     * Rows without an id take no part and come back whole.
@@ -46,9 +46,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, id_col: str = "doc
     key = saved(keys, "line-keys")
     repeated = (
         key.groupBy("a", "b")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        .where("first_id < last_id")
-        .drop("last_id")
+        .agg(F.min("id").alias("first_id"), F.count_distinct("id").alias("n_docs"))
+        .where(F.col("n_docs") >= max(min_docs, 2))
+        .drop("n_docs")
     )
     # Joined from a table of its own, a common line's positions can be split over tasks.
     drops = (
@@ -59,17 +59,17 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, id_col: str = "doc
     )
     same_row = (docs[id_col] == drops["id"]) & (F.xxhash64(docs[text_col]) == drops["text_hash"])
     joined = docs.join(drops, same_row, "left")
-    lines = F.split(F.col(text_col), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("drop_at"))
+    lines = F.split(docs[text_col], "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), drops["drop_at"])
     # The outer transform binds the split lines once, instead of once per kept line.
     shortened = F.transform(F.array(lines), lambda all_: F.array_join(F.transform(kept, lambda i: F.get(all_, i)), "\n"))[0]
     return joined.select(
         *[
-            F.when(F.col("drop_at").isNull(), F.col(text_col)).otherwise(shortened).alias(text_col)
+            F.when(drops["drop_at"].isNull(), docs[text_col]).otherwise(shortened).alias(text_col)
             if c == text_col
             else docs[c]
             for c in docs.columns
         ],
         F.size(lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size(F.col("drop_at")), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(F.size(drops["drop_at"]), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -131,9 +131,8 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6,
 
     1. Texts with equal sets become one, so copies never meet again.
     2. Documents that share a band of their MinHash signature are put in one group.
-    3. Each group is verified by ``spanning_links``. Large groups are dealt into parts, and
-       every two parts are compared in a task of their own. A task returns fewer links
-       than it has documents.
+    3. Each group is verified by ``spanning_links``, large ones in parts (see
+       ``verify_groups``). A task returns fewer links than it has documents.
     4. The links' connected components are the result.
 
     A pair at the threshold shares no band with a probability of 4 in 100,000, and is given
@@ -166,7 +165,8 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6,
 
     in_band = sets.select("rep", F.explode("bands").alias("band"))
     shared = in_band.groupBy("band").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first < last")
-    candidates = in_band.join(shared, "band").select(F.col("rep").alias("a"), F.col("first").alias("b"))
+    # Written first, so that a band that very many documents share can be split over tasks.
+    candidates = in_band.join(saved(shared, "shared-bands"), "band").select(F.col("rep").alias("a"), F.col("first").alias("b"))
     groups = connected_components(candidates)
     groups = saved(groups.union(groups.select("component", "component").distinct()), "candidate-groups")
 
@@ -188,20 +188,52 @@ def verify_groups(texts: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     """Links (a, b) between similar documents that span each candidate group.
 
     ``texts`` has id and text, ``groups`` node and component, ``sets`` rep and n_shingles.
+
+    Groups that fit one task are verified there. A larger one is dealt into parts: each part
+    is verified on its own, then the first document of every cluster found stands for it,
+    and these are verified in the same way. Copies of one text end up in one cluster that
+    way, and each was sent once or twice. Only groups that still hold several clusters have
+    their parts compared pair by pair, as links between any two members count.
     """
-    sizes = (
-        groups.join(sets, F.col("node") == F.col("rep"))
-        .groupBy("component")
-        .agg(F.ceil(F.greatest(F.count("*") / PART_DOCS, F.sum("n_shingles") / PART_SHINGLES)).cast("int").alias("parts"))
+    dealt = _deal(groups, sets)
+    links = saved(_verify(texts, dealt, percent, miss), "links-within-parts")
+    large = dealt.where("parts > 1")
+    if not large.head(1):
+        return links
+
+    large = saved(large, "large-groups")
+    clusters = saved(_clusters(large, links), "clusters")
+    first = clusters.where("node = cluster").select("node", "component")
+    links = links.union(saved(_verify(texts, _deal(first, sets), percent, miss), "links-between-clusters"))
+    open_groups = _clusters(large, links).groupBy("component").agg(F.min("cluster").alias("one"), F.max("cluster").alias("other")).where("one < other")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    pairs = (
+        large.join(saved(open_groups.select("component"), "open-groups"), "component")
+        .select("node", "component", "i", other)
+        .where("i <> other")
+        .select("node", "component", F.least("i", "other").alias("i"), F.greatest("i", "other").alias("j"))
     )
+    return links.union(_verify(texts, pairs, percent, miss))
+
+
+def _deal(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Groups (node, component) dealt into as many ``parts`` as their size needs; ``i`` and ``j`` are a node's part."""
+    parts = F.ceil(F.greatest(F.count("*") / PART_DOCS, F.sum("n_shingles") / PART_SHINGLES)).cast("int")
+    sized = groups.join(sets, F.col("node") == F.col("rep")).groupBy("component").agg(parts.alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = (
-        groups.join(sizes, "component")
-        .select("node", "component", "parts", part.alias("part"), other.alias("other"))
-        .where("parts = 1 OR part <> other")
-        .select("node", "component", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    return groups.join(saved(sized, "group-sizes"), "component").select("node", "component", "parts", part.alias("i"), part.alias("j"))
+
+
+def _clusters(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members with ``cluster``, the smallest document that links connect them with."""
+    found = connected_components(links).withColumnsRenamed({"node": "linked", "component": "cluster"})
+    return members.join(found, F.col("node") == F.col("linked"), "left").select(
+        "node", "component", F.coalesce("cluster", "node").alias("cluster")
     )
+
+
+def _verify(texts: DataFrame, dealt: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links found in each part (component, i, j) of ``dealt``, one task per part."""
     kind = texts.schema["id"].dataType.simpleString()
 
     def verify(group: pa.Table) -> pa.Table:

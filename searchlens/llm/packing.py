@@ -61,7 +61,8 @@ class WordIds:
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per text its ids and the positions in them where a sentence ends."""
-        if len(self.index) > self.max_words:
+        # Long words have many ids: both numbers bound the memory of a table that is kept.
+        if len(self.index) > self.max_words or self.first[-1] > 8 * self.max_words:
             self._clear()
         coded = []
         for text in texts:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import WHITE_SPACE, without
+from .common import WHITE_SPACE, free_name, without
 
 _SPACE_RUN = r"[\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
@@ -98,21 +98,22 @@ def measure_text(docs: DataFrame, text_col: str = "text") -> DataFrame:
         full_lines,
         lambda ls: F.struct(F.size(ls).alias("n"), (F.size(ls) - F.size(F.array_distinct(ls))).alias("dup")),
     )
+    of_words, of_lines = free_name(docs, "of_words"), free_name(docs, "of_lines")
     return docs.select(
         "*",
-        _bound(_words(text), _word_counts).alias("_of_words"),
-        lines.alias("_of_lines"),
+        _bound(_words(text), _word_counts).alias(of_words),
+        lines.alias(of_lines),
         F.length(F.translate(text, WHITE_SPACE, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).cast("long").alias("n_symbols"),
     ).select(
         *[F.col(f"`{c}`") for c in docs.columns],
-        "_of_words.n_words",
+        f"{of_words}.n_words",
         "word_chars",
         "n_symbols",
-        F.col("_of_lines.n").cast("long").alias("n_lines"),
-        F.col("_of_lines.dup").cast("long").alias("n_dup_lines"),
-        "_of_words.n_repeat_words",
-        "_of_words.n_stop_words",
+        F.col(f"{of_lines}.n").cast("long").alias("n_lines"),
+        F.col(f"{of_lines}.dup").cast("long").alias("n_dup_lines"),
+        f"{of_words}.n_repeat_words",
+        f"{of_words}.n_stop_words",
     )
 
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
+from itertools import islice, tee
 from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchlens.session import new_work_dir
+
 from .common import saved, without
 
 
@@ -32,15 +36,13 @@ def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: in
     return int(k[np.searchsorted(weight, rng.random() * weight[-1], side="right")])
 
 
-def communication_matrix(part_sizes: list[int], n_shards: int, seed: int) -> list[list[int]]:
-    """Rows that each part sends to each shard, as a uniform shuffle of all rows would.
+def communication_matrix(part_sizes: Iterable[int], total: int, n_shards: int, seed: int) -> Iterator[list[int]]:
+    """Per part the rows that it sends to each shard, as a uniform shuffle of all rows would.
 
-    Row sums are the part sizes; column sums differ by one at most.
+    Row sums are the part sizes, which add up to ``total``; column sums differ by one at most.
     """
     rng = np.random.default_rng(seed)
-    total = sum(part_sizes)
     free = [total // n_shards + (s < total % n_shards) for s in range(n_shards)]
-    matrix = []
     for size in part_sizes:
         row, left, others = [], size, sum(free)
         for room in free:
@@ -48,8 +50,21 @@ def communication_matrix(part_sizes: list[int], n_shards: int, seed: int) -> lis
             row.append(draw_hypergeometric(rng, room, others, left))
             left -= row[-1]
         free = [room - sent for room, sent in zip(free, row)]
-        matrix.append(row)
-    return matrix
+        yield row
+
+
+def _write_matrix(sizes: DataFrame, total: int, n_shards: int, seed: int) -> DataFrame:
+    """``part`` and, per shard, the ``ends`` of its rows in that part, as a written table.
+
+    Parts pass through the driver a thousand at a time.
+    """
+    spark, path = sizes.sparkSession, new_work_dir(sizes.sparkSession, "communication-matrix")
+    parts, counts = tee(sizes.orderBy("part").toLocalIterator())
+    rows = zip((row[0] for row in parts), communication_matrix((row[1] for row in counts), total, n_shards, seed))
+    while chunk := [{"part": part, "ends": np.cumsum(row).tolist()} for part, row in islice(rows, 1000)]:
+        literal = F.from_json(F.lit(json.dumps(chunk)), "array<struct<part:string,ends:array<bigint>>>")
+        spark.range(1).select(F.inline(literal)).write.mode("append").parquet(path)
+    return spark.read.schema("part string, ends array<bigint>").parquet(path)
 
 
 def shuffle_into_shards(df: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
@@ -67,25 +82,27 @@ def shuffle_into_shards(df: DataFrame, n_shards: int, seed: int = 0) -> DataFram
 
     Rows are treated as opaque: NULLs, repeated rows and equal texts are spread like any
     others. An empty table gives an empty result. Input columns called ``shard`` or
-    ``slot`` are replaced. What is broadcast has one row per file or block.
+    ``slot`` are replaced. The same seed gives the same shuffle of the same partitions.
     """
     df = without(df, "shard", "slot")
     order = F.rand(seed)
     packed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), order.alias("at"))
     parts = saved(packed.sortWithinPartitions("at").select("row"), "permuted-parts")
-    place = [F.col("_metadata.file_name").alias("part"), F.col("_metadata.row_index").alias("at")]
-
-    sizes = sorted(parts.select(*place).groupBy("part").count().collect())
-    matrix = communication_matrix([n for _, n in sizes], n_shards, seed)
-    bounds = [{"part": part, "ends": np.cumsum(row).tolist()} for (part, _), row in zip(sizes, matrix)]
-    ends = df.sparkSession.range(1).select(
-        F.inline(F.from_json(F.lit(json.dumps(bounds)), "array<struct<part:string,ends:array<bigint>>>"))
-    )
-
-    blocks = max(1, ceil(len(sizes) / n_shards))
+    # A file's name starts with its partition's number and ends with a count; between them
+    # stands a random id.
+    number = F.regexp_replace("_metadata.file_name", "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
+    place = [number.alias("part"), F.col("_metadata.row_index").alias("at")]
+
+    sizes = saved(parts.select(*place).groupBy("part").count(), "part-sizes")
+    n_parts, total = sizes.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    if not total:
+        return parts.select("row.*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
+    ends = _write_matrix(sizes, total, n_shards, seed)
+
+    blocks = max(1, ceil(n_parts / n_shards))
     placed = (
         parts.select("row", *place)
-        .join(F.broadcast(ends), "part")
+        .join(ends, "part")
         .withColumn("shard", F.size(F.filter("ends", lambda end: end <= F.col("at"))))
         .withColumn("draw", F.xxhash64(F.lit(seed), "part", "at"))
         .withColumn("block", F.pmod("draw", F.lit(blocks)))
@@ -96,6 +113,6 @@ def shuffle_into_shards(df: DataFrame, n_shards: int, seed: int = 0) -> DataFram
     within = Window.partitionBy("shard", "block").orderBy("draw", "part", "at")
     return (
         placed.withColumn("rank", F.row_number().over(within))
-        .join(F.broadcast(first), ["shard", "block"])
+        .join(saved(first, "block-starts"), ["shard", "block"])
         .select("row.*", "shard", (F.col("first") + F.col("rank") - 1).alias("slot"))
     )
