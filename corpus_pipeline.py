@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm import decontamination, line_dedup, near_duplicates, packing, weak_labels
-from searchlens.llm.common import saved
+from searchlens.llm.common import WHITE_SPACE, saved
 from searchlens.llm.queries import tokenizer_path
 
 
@@ -21,11 +21,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep lines that several documents share in one of them; drop documents left empty.
+    """Keep lines that several documents share in one of them; drop documents left without a word.
 
     ``n_chars`` follows the shortened text.
     """
-    left = line_dedup.drop_repeated_lines(docs).where("n_dropped = 0 OR trim(text) <> ''")
+    left = line_dedup.drop_repeated_lines(docs)
+    left = left.where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(WHITE_SPACE)) != ""))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
