@@ -21,6 +21,7 @@ from searchlens.operators import (
     metrics,
     quality,
     related,
+    suggestions,
     visits,
 )
 from searchlens.plans import inputs
@@ -368,6 +369,15 @@ def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return related.related_products(inputs.written(clicked, "clicked-products"))
 
 
+def query_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every beginning of a search text, the ten texts most often searched with a click."""
+    events = inputs.decoded_once(spark, tables_dir)
+    searches = metrics.distinct_searches(inputs.of_type(events, schemas.SEARCH, schemas.SEARCH_FIELDS), *schemas.SEARCH_FIELDS)
+    clicked = related.clicked_products(inputs.attributed(events)).select(F.col("searchId").alias("id")).distinct()
+    texts = searches.join(clicked, "id").select("userId", normalize_query(F.col("query")).alias("q"))
+    return suggestions.query_suggestions(texts.where("q IS NOT NULL"))
+
+
 def search_quality_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly rates per page type, compared with the day before."""
     events = inputs.decoded_once(spark, tables_dir)

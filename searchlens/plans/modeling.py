@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchlens.operators import metrics, modeling
+from searchlens.operators import backtest, metrics, modeling
 from searchlens.plans import inputs
 
 # Results before this instant train the click model; later ones are scored.
 CLICK_MODEL_SPLIT = "2026-03-13 00:00:00"
+# Searches from this day on test a new ranking; earlier ones teach it.
+BACKTEST_SPLIT = "2026-03-13"
 
 
 def smoothed_product_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,3 +27,8 @@ def position_bias_estimation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def click_probability_model(spark: SparkSession, tables_dir: str, split_time: str = CLICK_MODEL_SPLIT) -> DataFrame:
     """Click probability of viewed results after ``split_time``, learned from earlier days."""
     return modeling.click_probability(inputs.enriched(spark, tables_dir), split_time)
+
+
+def ranking_backtest(spark: SparkSession, tables_dir: str, split_date: str = BACKTEST_SPLIT) -> DataFrame:
+    """nDCG of the ranking shown, and of one by relevance learned from the days before ``split_date``."""
+    return backtest.ranking_backtest(inputs.written(inputs.enriched(spark, tables_dir), "enriched-results"), split_date)

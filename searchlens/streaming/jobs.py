@@ -163,7 +163,7 @@ def success_rate(
     )
 
 
-def ndcg(enriched: DataFrame, gap: str = "10 seconds", length: str = WINDOW) -> DataFrame:
+def ndcg(enriched: DataFrame, gap: str = "1 minute", length: str = WINDOW) -> DataFrame:
     """Mean click-relevance nDCG per window, chained after ``enrich_results``.
 
     Results are grouped per search by a session window on the result time, so a

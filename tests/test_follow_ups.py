@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from searchlens.operators import alerts, late, ranges, related, visits
+from searchlens.operators import alerts, backtest, late, modeling, ranges, related, visits
 from searchlens.plans import batch, inputs, serving
 from searchlens.session import new_work_dir
 from tests.events import BASE, ts
@@ -124,3 +125,43 @@ def test_one_new_profile_version_rewrites_one_folder(spark, sf0001):
     merged = serving.merge_profiles(spark, change, path)
     assert len(before - files()) == 1 == len(files() - before)
     assert merged.count() == n and merged.where(F.col("user_id") == user).first().country == "NZ"
+
+
+def test_backtest_equals_plain_version(spark):
+    """Random clicks on few products; the scores of the later days come from the earlier ones."""
+    rng = random.Random(6)
+    rows = []
+    for s in range(400):
+        day = rng.randrange(4)
+        for rank in range(1, rng.randrange(2, 7)):
+            product = rng.randrange(12)
+            rows.append((f"r{len(rows)}", f"s{s}", f"p{product}", rank, BASE + timedelta(days=day, seconds=s), rng.random() < (product + 1) / 13 / rank))
+    rows.append(("x", "s0", None, 1, None, True))
+    df = spark.createDataFrame(rows, "id string, searchId string, productId string, rank int, recordedAt timestamp, isClicked boolean")
+    split = (BASE + timedelta(days=2)).date()
+    early = [r for r in rows if r[4] and r[4].date() < split]
+    seen = {r["rank"]: r.relativeExamination for r in modeling.estimate_position_bias(df.where(F.col("recordedAt") < F.lit(str(split)))).collect()}
+    score = {}
+    for p in {r[2] for r in early}:
+        own = [r for r in early if r[2] == p and seen[r[3]]]
+        score[p] = round(sum(r[5] for r in own) / sum(seen[r[3]] for r in own), 6)
+    want = {}
+    for s in {r[1] for r in rows}:
+        results = [r for r in rows if r[1] == s and r[4] and r[4].date() >= split and seen[r[3]]]
+        if results:
+            gains = {r[0]: r[5] / seen[r[3]] for r in results}
+
+            def dcg(order):
+                return sum(g / math.log2(i + 2) for i, g in enumerate(order))
+
+            best = dcg(sorted(gains.values(), reverse=True))
+            shown = dcg(gains[r[0]] for r in sorted(results, key=lambda r: (r[3], r[0])))
+            new = dcg(gains[r[0]] for r in sorted(results, key=lambda r: (-score.get(r[2], 0), r[3], r[0])))
+            want.setdefault(results[0][4].date(), []).append((shown / best, new / best) if best else None)
+    got = {r.date: r for r in backtest.ranking_backtest(df, str(split)).collect()}
+    assert got.keys() == want.keys() and len(got) == 2
+    for day, searches in want.items():
+        scored = [x for x in searches if x]
+        assert (got[day].searches, got[day].scored) == (len(searches), len(scored))
+        assert got[day].shownNdcg == pytest.approx(sum(x[0] for x in scored) / len(scored))
+        assert got[day].candidateNdcg == pytest.approx(sum(x[1] for x in scored) / len(scored))
