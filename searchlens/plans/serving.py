@@ -42,11 +42,12 @@ def run_search_metrics(
     profiles: DataFrame,
     table_path: str,
     quarantine_path: str,
+    work_dir: str,
 ) -> DataFrame:
     """The daily serving job, from raw topic records to a date-partitioned metrics table.
 
-    1. Decode and validate each record once, into a table of typed events with the reason
-       why a record cannot be used. All later steps read its columns.
+    1. Decode and validate each record once, into a table of typed events in ``work_dir``,
+       with the reason why a record cannot be used. All later steps read its columns.
     2. Write the failing records with their reason to ``quarantine_path`` (metrics still
        use every decodable record, as the metric definitions say).
     3. Attribute interactions, attach countries, compute metrics by dimension and roll up.
@@ -55,7 +56,8 @@ def run_search_metrics(
     use_utc(spark)
     typed = ("eventType", *schemas.PAYLOAD.fieldNames())
     checked = quality.record_checks(records, decoded=typed).select("partition", "offset", "reason", *typed)
-    checked = written(checked, "checked-events")
+    checked.write.mode("overwrite").parquet(f"{work_dir}/checked_events")
+    checked = spark.read.schema(checked.schema).parquet(f"{work_dir}/checked_events")
     checked.where("reason IS NOT NULL").select("partition", "offset", "reason").write.mode("overwrite").parquet(quarantine_path)
     intervals = written(dimensions.country_intervals(profiles), "country-intervals")
     events = checked.where(F.col("eventType").isin(*schemas.EVENT_TYPES)).select(*typed)
@@ -74,6 +76,7 @@ def serve_search_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.read_shopper_profiles(spark, tables_dir),
         f"{work}/search_metrics",
         f"{work}/quarantine",
+        work,
     )
 
 
