@@ -24,6 +24,7 @@ def in_ranges(rows: DataFrame, time_col: str = "recordedAt", length: str = "6 ho
 def _carried(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str],
     best: Callable[[Column | str], Column], direction: Callable[[str], Column], own: bool,
+    merge: Callable[[Column, Column], Column] = F.coalesce,
 ) -> DataFrame:
     rows = rows.withColumn("_value", value)
     here = Window.partitionBy(*keys, RANGE).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
@@ -31,7 +32,7 @@ def _carried(
     edges = rows.groupBy(*keys, RANGE).agg(best("_value").alias("_edge"))
     edges = edges.select(*keys, RANGE, best("_edge").over(beyond).alias("_beyond"))
     found = rows.withColumn("_here", best("_value").over(here)).join(edges, [*keys, RANGE], "left")
-    return found.withColumn(name, F.coalesce("_here", "_beyond")).drop("_value", "_here", "_beyond")
+    return found.withColumn(name, merge(F.col("_here"), F.col("_beyond"))).drop("_value", "_here", "_beyond")
 
 
 def latest_before(rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str], own: bool = False) -> DataFrame:
@@ -46,3 +47,12 @@ def latest_before(rows: DataFrame, name: str, value: Column, keys: Sequence[str]
 def next_after(rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Adds the first non-NULL ``value`` among the later rows of the same keys, as ``latest_before`` does backwards."""
     return _carried(rows, name, value, keys, order, F.min, F.desc, False)
+
+
+def total_before(rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Adds the sum of ``value`` over the earlier rows of the same keys, 0 if there are none."""
+
+    def add(here: Column, beyond: Column) -> Column:
+        return F.coalesce(here, F.lit(0)) + F.coalesce(beyond, F.lit(0))
+
+    return _carried(rows, name, value, keys, order, F.sum, F.asc, False, add)

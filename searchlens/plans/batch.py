@@ -17,6 +17,7 @@ from searchlens.operators import (
     decode,
     dimensions,
     funnel,
+    journeys,
     legacy,
     metrics,
     quality,
@@ -363,6 +364,15 @@ def query_rewrites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.query_rewrites(searches, clicked).select("failedQuery", "nextQuery", "recoveries", "shoppers", "failures")
 
 
+def purchase_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page types that open, carry and close the way to a purchase."""
+    events = inputs.decoded_once(spark, tables_dir)
+    searches = metrics.distinct_searches(inputs.of_type(events, schemas.SEARCH, schemas.SEARCH_FIELDS), *schemas.SEARCH_FIELDS)
+    clicked = related.clicked_products(inputs.attributed(events)).select(F.col("searchId").alias("id")).distinct()
+    purchases = inputs.of_type(events, schemas.PURCHASE, schemas.INTERACTION_FIELDS).distinct()
+    return journeys.purchase_journeys(inputs.written(searches.join(clicked, "id"), "clicked-searches"), purchases)
+
+
 def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every clicked product, the ten products most often clicked in the same searches."""
     clicked = related.clicked_products(inputs.attributed(inputs.decoded_once(spark, tables_dir)))

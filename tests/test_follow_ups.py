@@ -9,7 +9,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from searchlens.operators import alerts, backtest, late, modeling, ranges, related, visits
+from searchlens.operators import alerts, backtest, journeys, late, modeling, ranges, related, visits
 from searchlens.plans import batch, inputs, serving
 from searchlens.session import new_work_dir
 from tests.events import BASE, ts
@@ -165,3 +165,31 @@ def test_backtest_equals_plain_version(spark):
         assert (got[day].searches, got[day].scored) == (len(searches), len(scored))
         assert got[day].shownNdcg == pytest.approx(sum(x[0] for x in scored) / len(scored))
         assert got[day].candidateNdcg == pytest.approx(sum(x[1] for x in scored) / len(scored))
+
+
+def test_journeys_equal_pairing_every_purchase_with_its_touches(spark):
+    """One shopper has most rows; ends of the lookback, ties, repeated instants and NULLs occur."""
+    rng = random.Random(7)
+    day = 86400
+
+    def shopper():
+        return rng.choice(["busy"] * 6 + ["a", "b", "never buys", None])
+
+    touches = [(f"s{i}", rng.randrange(0, 30 * day, day // 8), shopper(), rng.choice(["home", "list", "", None])) for i in range(400)]
+    bought = [(f"b{i}", rng.randrange(0, 40 * day, day // 4), u) for i in range(200) if (u := shopper()) != "never buys"]
+    touches += [("edge", 50 * day, "c", "first"), ("last", 57 * day, "c", "last"), ("early", 50 * day - 1, "c", "out"), ("late", 57 * day + 1, "c", "out")]
+    bought += [("edge", 57 * day, "c"), (None, 57 * day, "c"), ("alone", 99 * day, "c")]
+    want = {}
+    for buy, t, user in bought:
+        found = sorted((at, s, page or "", page) for s, at, u, page in touches if buy and user and u == user and t - 7 * day <= at <= t)
+        pages = [f[3] for f in found]
+        for page in set(pages):
+            row = want.setdefault(page, [0, 0, 0, 0.0])
+            for i, x in enumerate((1, pages[0] == page, pages[-1] == page, pages.count(page) / len(pages))):
+                row[i] += x
+    got = journeys.purchase_journeys(
+        spark.createDataFrame([(s, ts(t), u, p) for s, t, u, p in touches], "id string, recordedAt timestamp, userId string, pageType string"),
+        spark.createDataFrame([(b, ts(t), u) for b, t, u in bought], "id string, recordedAt timestamp, userId string"),
+    )
+    assert {r.pageType: list(r[1:]) for r in got.collect()} == {page: [*row[:3], pytest.approx(row[3])] for page, row in want.items()}
+    assert want["first"] == [1, 1, 0, 0.5] and None in want
