@@ -26,11 +26,14 @@ SHORT_MASKS = (
     (0, 1, 2, 4),
     (0, 1, 3, 4),
 )
-# One bit per value of the lowest bits of a seed hash.
+# A seed sets two bits of the filter, each named by this many bits of its hash.
 FILTER_BITS = 26
 WINDOW = 13
+# Words kept on both sides of a seed, so that every window around it can be verified.
+REACH = 2 * WINDOW
 # Shorter items say too little to tell a leak from chance.
 LEAST_WORDS = 6
+PASSAGE = {"start": pa.int64(), "words": pa.list_(pa.int64()), "seeds": pa.list_(pa.int64()), "at": pa.list_(pa.int64())}
 
 
 def _seeds(words: np.ndarray, short: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -53,9 +56,11 @@ def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with the bits of all benchmark seeds, put together by Spark."""
+    parts = F.explode(F.array("seed", F.shiftrightunsigned("seed", FILTER_BITS))).alias("seed")
     low = F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1)
     words = (
-        seeds.select(F.shiftright(low, 6).cast("int").alias("word"), F.expr("shiftleft(1L, int(seed & 63))").alias("bit"))
+        seeds.select(parts)
+        .select(F.shiftright(low, 6).cast("int").alias("word"), F.expr("shiftleft(1L, int(seed & 63))").alias("bit"))
         .groupBy("word")
         .agg(F.bit_or("bit").alias("bits"))
         .toPandas()
@@ -65,6 +70,26 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
+def _in_filter(table: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Positions of the seeds that have both their bits in the bitmap."""
+    found = np.arange(len(seeds))
+    for shift in (0, FILTER_BITS):
+        low = (seeds[found] >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
+        found = found[(table[(low >> np.uint64(6)).astype(np.int64)] >> (low & np.uint64(63))) & np.uint64(1) > 0]
+    return found
+
+
+def _passages(words: np.ndarray, seeds: np.ndarray, at: np.ndarray) -> Iterator[dict]:
+    """The stretches of a text around its seeds, each with the seeds in it."""
+    order = np.argsort(at, kind="stable")
+    seeds, at = seeds[order], at[order]
+    for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > 2 * REACH) + 1):
+        if len(part):
+            start = max(0, int(at[part[0]]) - REACH)
+            end = int(at[part[-1]]) + WINDOW + REACH
+            yield {"start": start, "words": words[start:end].view(np.int64), "seeds": seeds[part].view(np.int64), "at": at[part]}
+
+
 def best_overlap(doc: np.ndarray, item: np.ndarray, shift: int, window: int) -> int:
     """Most equal words in any ``window`` of the item laid over the document at ``shift``."""
     first, last = max(0, -shift), min(len(item), len(doc) - shift)
@@ -83,10 +108,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8, id
     found in a window.
 
     1. Spaced seeds of the items are hashed. A bitmap of fixed size (8 MB) of these hashes
-       goes to the tasks; it lets all true hits and few others pass.
-    2. Hits join the items' seeds on the full hash, which gives pairs of document and item
-       with the shift between them.
-    3. Each such pair is verified on the words around the shift.
+       goes to the tasks; it lets all true hits and few others pass. Of the documents, only
+       the passages around hits are kept, as word hashes.
+    2. Hits join the items' seeds on the full hash, which gives pairs of passage and item
+       with the shifts between them.
+    3. Each such pair is verified on the words of both, in a row of its own.
 
     Items of fewer than six words are too short to tell a leak from chance and match
     nothing, like texts without words, NULL texts and NULL ids. Repeated rows of a
@@ -102,51 +128,50 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8, id
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     id_kind = texts.schema["id"].dataType.simpleString()
 
-    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, mask = bitmap.value, np.uint64((1 << FILTER_BITS) - 1)
+    def find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found, places = [], [], []
+            rows, found = [], []
             for row, text in enumerate(batch["text"].to_pylist()):
                 words = word_hashes(text, BARE_WORDS)
-                seed, at = _seeds(words, any_short)
-                low = seed & mask
-                hit = (table[(low >> np.uint64(6)).astype(np.int64)] >> (low & np.uint64(63))) & np.uint64(1) > 0
-                rows.append(np.full(hit.sum(), row))
-                found.append(seed[hit].view(np.int64))
-                places.append(at[hit])
-            if rows:
-                ids = batch["id"].take(pa.array(np.concatenate(rows)))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(found)), pa.array(np.concatenate(places))], ["id", "seed", "at"])
-
+                seeds, at = _seeds(words, any_short)
+                hits = _in_filter(bitmap.value, seeds)
+                for passage in _passages(words, seeds[hits], at[hits]):
+                    rows.append(row)
+                    found.append(passage)
+            columns = [pa.array([p[name] for p in found], type_) for name, type_ in PASSAGE.items()]
+            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(rows, pa.int64())), *columns], ["id", *PASSAGE])
+
+    schema = f"id {id_kind}, start long, words array<long>, seeds array<long>, at array<long>"
+    # A document's rows may repeat or differ, so passages carry a name of their own.
+    name = F.xxhash64("id", "start", "words").alias("passage")
+    passages = saved(texts.mapInArrow(find_passages, schema).select("*", name), "passages-with-hits")
     pairs = (
-        texts.mapInArrow(hits, f"id {id_kind}, seed long, at long")
+        passages.select("passage", F.inline(F.arrays_zip("seeds", "at")).alias("seed", "at"))
         .join(seeds, "seed")
-        .select("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-        .groupBy("id", "item")
-        .agg(F.collect_set("shift").alias("shifts"))
+        .groupBy("passage", "item")
+        .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"))
     )
-    pairs = pairs.join(items.withColumnRenamed("text", "item_text"), "item")
-    by_doc = pairs.groupBy("id").agg(F.collect_list(F.struct("item", "item_text", "shifts")).alias("pairs"))
+    pairs = saved(pairs, "passages-and-items").join(items.withColumnRenamed("text", "item_text"), "item")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found_ids, found_items, equal_words = [], [], []
-            for doc_id, text, pairs in zip(*(c.to_pylist() for c in batch.columns)):
-                doc = word_hashes(text, BARE_WORDS)
-                for pair in pairs:
-                    item = word_hashes(pair["item_text"], BARE_WORDS)
-                    best = max(best_overlap(doc, item, shift, WINDOW) for shift in pair["shifts"])
-                    if best >= min_share * min(WINDOW, len(item)):
-                        found_ids.append(doc_id)
-                        found_items.append(pair["item"])
-                        equal_words.append(best)
-            item_type = batch.schema.field("pairs").type.value_type.field("item").type
-            columns = [pa.array(found_ids, batch.schema.field("id").type), pa.array(found_items, item_type), pa.array(equal_words, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "item", "equal_words"])
+            rows, equal_words = [], []
+            columns = (batch[c] for c in ("start", "words", "item_text", "shifts"))
+            for row, (start, words, item_text, shifts) in enumerate(zip(*columns)):
+                item, doc = word_hashes(item_text.as_py(), BARE_WORDS), words.values.to_numpy().view(np.uint64)
+                best = max(best_overlap(doc, item, shift - start.as_py(), WINDOW) for shift in shifts.as_py())
+                if best >= min_share * min(WINDOW, len(item)):
+                    rows.append(row)
+                    equal_words.append(best)
+            kept = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(kept), batch["item"].take(kept), pa.array(equal_words, pa.int64())], ["id", "item", "equal_words"]
+            )
 
     return (
-        texts.join(by_doc, "id")
-        .select("id", "text", "pairs")
+        passages.select("passage", "id", "start", "words")
+        .join(pairs, "passage")
+        .select("id", "start", "words", "item", "item_text", "shifts")
         .mapInArrow(verify, f"id {id_kind}, item {kind}, equal_words long")
         .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col))
         .agg(F.max("equal_words").alias("equal_words"))

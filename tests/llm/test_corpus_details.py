@@ -113,6 +113,18 @@ def test_leaks_equal_search_at_every_position(spark):
     assert got <= want and len(got) >= 0.97 * len(want) > 50
 
 
+def test_leaks_far_apart_in_long_and_repeated_documents(spark):
+    rng = random.Random(13)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(30_000)]
+    passage = " ".join(words[50:65])
+    items = [(i, " ".join(words[at : at + 15])) for i, at in enumerate((0, 50, 15_000, 29_985))] + [(4, passage), (5, "")]
+    docs = [(1, " ".join(words)), (1, " ".join(words)), (2, passage), (1, "another text of the same document"), (3, ""), (None, passage)]
+    tables = [spark.createDataFrame(rows, f"{name} long, text string") for name, rows in (("doc_id", docs), ("item_id", items))]
+    got = sorted(tuple(r) for r in decontamination.find_leaks(*tables).collect())
+    assert got == [(1, i, 13) for i in range(5)] + [(2, 1, 13), (2, 4, 13)]
+    assert decontamination.find_leaks(tables[0], tables[1].limit(0)).count() == decontamination.find_leaks(tables[0].limit(0), tables[1]).count() == 0
+
+
 def test_blank_documents_leave_the_pipeline(spark):
     rows = [(1, "one line for all\nmore of the first", "en", "a", 1), (2, "one line for all\n\t", "en", "a", 1), (3, "", "en", "a", 0), (4, None, None, None, None)]
     docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, lang string, source string, n_chars long")
