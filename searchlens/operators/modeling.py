@@ -198,7 +198,8 @@ def click_probability(enriched: DataFrame, split_time: str, decay_days: float =
         (F.col("recordedAt") < split).alias("_is_train"),
         F.exp(-(F.unix_timestamp(split) - F.unix_timestamp("recordedAt")) / F.lit(86400.0 * decay_days)).alias("_w"),
     )
-    feats = encode_click_rates(rows)
+    # Every feature counts the rows again, and the fit reads the features several times.
+    feats = written(encode_click_rates(written(rows, "viewed-results")), "click-features")
     assembler = VectorAssembler(inputCols=[f"{k}LogOdds" for k in CLICK_FEATURES], outputCol="features")
     feats = assembler.transform(feats)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="_w", regParam=1e-4, maxIter=100)

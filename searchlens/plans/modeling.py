@@ -26,7 +26,7 @@ def position_bias_estimation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_probability_model(spark: SparkSession, tables_dir: str, split_time: str = CLICK_MODEL_SPLIT) -> DataFrame:
     """Click probability of viewed results after ``split_time``, learned from earlier days."""
-    return modeling.click_probability(inputs.enriched(spark, tables_dir), split_time)
+    return modeling.click_probability(inputs.attributed(inputs.decoded_once(spark, tables_dir)), split_time)
 
 
 def ranking_backtest(spark: SparkSession, tables_dir: str, split_date: str = BACKTEST_SPLIT) -> DataFrame:
