@@ -10,7 +10,8 @@ downstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens import schemas
@@ -23,6 +24,8 @@ from searchlens.functions.stats import safe_ratio
 WATERMARK = "1 minute"
 WINDOW = "1 minute"
 EVENT_TIME = "_eventTime"
+SPAN = "_span"
+MICROSECOND = pd.Timedelta(microseconds=1)
 
 
 def _flat_window(df: DataFrame, *cols: str) -> DataFrame:
@@ -79,46 +82,75 @@ def _typed(env: DataFrame, types, fields) -> DataFrame:
 def enrich_results(records: DataFrame, watermark: str = WATERMARK, horizon: str = HORIZON) -> DataFrame:
     """Each result once, with final view, click, cart and purchase flags.
 
-    Left interval join of results and interactions on (searchId, productId)
-    within the horizon, then one group per result (its columns plus the
-    watermarked time). A result is emitted once the watermark passes its time
-    plus the horizon.
+    Events of one search and product meet in spans of twice the horizon, one starting every
+    horizon. A result belongs to the span whose first half holds it, which then holds all
+    interactions that can credit it. Of the interactions of a type a span keeps two times:
+    the latest in its first half, which credits the results up to it, and the earliest in
+    its second half, which credits the results at most the horizon before it. The log is
+    parsed once and no join keeps events. The result is emitted when the watermark passes
+    the end of its span, which stays in the rows as the time for later windows.
     """
     env = watermarked_envelopes(records, watermark)
-    res = _typed(env, [schemas.RESULT], schemas.RESULT_FIELDS).where(F.col("id").isNotNull()).drop("eventType")
-    # Repeated deliveries of a result are dropped before the join; copies share
-    # the event time, so this state expires with the watermark.
-    res = res.dropDuplicates(["id", EVENT_TIME])
-    inter = _typed(env, schemas.INTERACTION_TYPES, ("searchId", "productId")).select(
-        F.col("searchId").alias("_sid"),
-        F.col("productId").alias("_pid"),
-        F.col("eventType").alias("_type"),
-        F.col(EVENT_TIME).alias("_t"),
-    )
-    # Results without both keys match nothing. They are joined on their own id, as NULL
-    # keys would all go to one state partition.
+    events = _typed(env, [schemas.RESULT, *schemas.INTERACTION_TYPES], schemas.RESULT_FIELDS)
+    is_result = F.col("eventType") == schemas.RESULT
     has_keys = F.col("searchId").isNotNull() & F.col("productId").isNotNull()
-    res = res.withColumn("_has_keys", has_keys).withColumn("_skey", F.when(has_keys, F.col("searchId")).otherwise(F.col("id")))
-    res = res.withColumn("_pkey", F.coalesce("productId", F.lit("")))
-    cond = (
-        (res["_skey"] == inter["_sid"])
-        & (res["_pkey"] == inter["_pid"])
-        & res["_has_keys"]
-        & within_horizon(inter["_t"], res[EVENT_TIME], horizon)
+    events = events.where(F.when(is_result, F.col("id").isNotNull()).otherwise(has_keys))
+    events = events.withColumn(SPAN, F.window(EVENT_TIME, f"{horizon} {horizon}", horizon))
+    length = F.expr(f"INTERVAL {horizon}")
+    in_first_half = F.col(EVENT_TIME) < F.col(SPAN)["start"] + length
+    events = events.where(in_first_half | ~is_result)
+
+    def time_of(event_type: str, half: Column) -> Column:
+        return F.when((F.col("eventType") == event_type) & half, F.col(EVENT_TIME))
+
+    latest = [F.max(time_of(t, in_first_half)).alias(f"_latest_{n}") for n, t in FLAGS.items()]
+    earliest = [F.min(time_of(t, ~in_first_half)).alias(f"_earliest_{n}") for n, t in FLAGS.items()]
+    # Results without both keys match nothing. They are grouped by their own id, as NULL
+    # keys would all go to one state partition.
+    own_id = F.when(~has_keys, F.col("id")).alias("_own_id")
+    result = F.struct("id", EVENT_TIME, *[c for c in schemas.RESULT_FIELDS if c != "id"])
+    spans = events.groupBy(SPAN, "searchId", "productId", own_id).agg(
+        F.array_sort(F.collect_set(F.when(is_result, result))).alias("_results"), *latest, *earliest
     )
-    joined = res.join(inter, cond, "leftOuter")
-    flags = [F.coalesce(F.bool_or(F.col("_type") == t), F.lit(False)).alias(n) for n, t in FLAGS.items()]
-    return joined.groupBy(*schemas.RESULT_FIELDS, EVENT_TIME).agg(*flags)
 
+    def is_first_copy(found: Column, i: Column) -> Column:
+        before = F.get(F.col("_results"), i - 1)
+        return (i == 0) | (found["id"] != before["id"]) | (found[EVENT_TIME] != before[EVENT_TIME])
+
+    def is_credited(flag: str) -> Column:
+        at = F.col("_result")[EVENT_TIME]
+        return F.coalesce((at <= F.col(f"_latest_{flag}")) | (F.col(f"_earliest_{flag}") <= at + length), F.lit(False)).alias(flag)
+
+    found = spans.withColumn("_result", F.explode(F.filter("_results", is_first_copy)))
+    return found.select("_result.*", SPAN, *[is_credited(flag) for flag in FLAGS])
+
+
+def _earlier_window(column: str, length: str, *delays: str) -> tuple[Column, Column]:
+    """Windows over times that are too late by the sum of ``delays``, and that sum to take off their bounds."""
+    delay = sum((pd.Timedelta(d) for d in delays), pd.Timedelta(0))
+    start = f"{delay % pd.Timedelta(length) // MICROSECOND} microseconds"
+    window = F.window(column, length, length, start).alias("window")
+    return window, F.expr(f"INTERVAL {delay // MICROSECOND} microseconds")
 
-def click_through_rate(enriched: DataFrame, length: str = WINDOW) -> DataFrame:
-    """CTR per window of result time, chained after ``enrich_results``."""
-    agg = enriched.groupBy(F.window(EVENT_TIME, length)).agg(
+
+def _flat_earlier_window(df: DataFrame, delay: Column, *cols: str) -> DataFrame:
+    start, end = F.col("window.start") - delay, F.col("window.end") - delay
+    return df.select(start.alias("window_start"), end.alias("window_end"), *cols)
+
+
+def click_through_rate(enriched: DataFrame, length: str = WINDOW, horizon: str = HORIZON) -> DataFrame:
+    """CTR per window of result time, chained after ``enrich_results``.
+
+    ``length`` is a multiple of the ``horizon`` of the enrichment.
+    """
+    # The time of a span is its last microsecond, in the half after the result's.
+    window, delay = _earlier_window(SPAN, length, horizon)
+    agg = enriched.groupBy(window).agg(
         F.count(F.lit(1)).alias("results"),
         count_if(F.col("isViewed")).alias("viewed"),
         count_if(F.col("isViewed") & F.col("isClicked")).alias("clicked"),
     )
-    return _flat_window(agg, "results", "viewed", "clicked").withColumn(
+    return _flat_earlier_window(agg, delay, "results", "viewed", "clicked").withColumn(
         "ctr", safe_ratio(F.col("clicked"), F.col("viewed"))
     )
 
@@ -163,36 +195,27 @@ def success_rate(
     )
 
 
-def ndcg(enriched: DataFrame, gap: str = "1 minute", length: str = WINDOW) -> DataFrame:
+def ndcg(enriched: DataFrame, gap: str = "1 minute", length: str = WINDOW, horizon: str = HORIZON) -> DataFrame:
     """Mean click-relevance nDCG per window, chained after ``enrich_results``.
 
-    Results are grouped per search by a session window on the result time, so a
-    search is scored whole even across a window edge and its state closes after
-    ``gap`` of silence. The windowed mean then groups the per-search rows by
-    their session window, which keeps the watermark; a search counts in the
-    window holding its last result.
+    Results are grouped per search by a session window on the end of their spans, so a
+    search is scored whole even across a window edge and its state closes after ``gap`` of
+    silence. The windowed mean then groups the per-search rows by their session window,
+    which keeps the watermark; a search counts in the window holding its last result.
+    ``length`` is a multiple of the ``horizon`` of the enrichment.
     """
-    rows = enriched.where(F.col("searchId").isNotNull() & (F.col("rank") >= 1))
+    rows = enriched.where(F.col("searchId").isNotNull() & (F.col("rank") >= 1)).withColumn("_closed", F.window_time(SPAN))
     rel = F.when(F.col("isViewed") & F.col("isClicked"), 1.0).otherwise(0.0)
-    per = rows.groupBy("searchId", F.session_window(EVENT_TIME, gap).alias("session")).agg(
+    per = rows.groupBy("searchId", F.session_window("_closed", gap).alias("session")).agg(
         F.sum(rel / F.log2(F.col("rank").cast("double") + 1.0)).alias("dcg"),
         F.sum(rel).alias("relevant"),
-        F.max(EVENT_TIME).alias("lastAt"),
     )
     per = per.withColumn("ndcg", F.when(F.col("relevant") > 0, F.col("dcg") / ideal_dcg_binary(F.col("relevant"))))
-    # A window over the session column takes the last microsecond of the session
-    # (last result + gap - 1 microsecond) as its time; windows started as much
-    # later and shifted back put the search in the window holding its last result.
-    late = f"{gap} -1 microseconds"
-    agg = per.groupBy(F.window(F.col("session"), length, length, late).alias("window")).agg(
+    window, delay = _earlier_window("session", length, horizon, gap)
+    agg = per.groupBy(window).agg(
         F.count(F.lit(1)).alias("searches"), F.count("ndcg").alias("scored"), F.avg("ndcg").alias("ndcg")
     )
-    shift = F.expr(f"INTERVAL '{late}'")
-    return agg.select(
-        (F.col("window.start") - shift).alias("window_start"),
-        (F.col("window.end") - shift).alias("window_end"),
-        "searches", "scored", "ndcg",
-    )
+    return _flat_earlier_window(agg, delay, "searches", "scored", "ndcg")
 
 
 def dedupe_events(records: DataFrame, watermark: str = WATERMARK) -> DataFrame:

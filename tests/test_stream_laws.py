@@ -16,8 +16,8 @@ from searchlens import schemas
 from searchlens.plans import batch, serving, streams
 from searchlens.session import new_work_dir
 from searchlens.sources.tables import read_legacy_lines, read_topic_records
-from searchlens.sources.topic import read_landed_lines_stream, read_landed_topic_stream
-from searchlens.streaming import live, sinks
+from searchlens.sources.topic import read_landed_lines_stream, read_landed_table_stream, read_landed_topic_stream
+from searchlens.streaming import jobs, live, sinks
 from searchlens.streaming.replay import replay
 from tests.events import at, envelope, small_funnel_values, topic_table, ts
 
@@ -82,6 +82,25 @@ def test_every_due_window_comes_out_whole(spark, funnel_log, restarts, stream_jo
     assert rows(got) == rows(want) and len(rows(got)) >= 2
 
 
+def test_enrichment_credits_exactly_the_minute_after_each_result(spark, restarts):
+    """Results and interactions at both ends of the minute, across minutes, with copies and without keys."""
+    results = [("early", 59.999, "p"), ("late", 60, "p"), ("again", 61, "p"), ("other", 5, "q"), ("none", 5, None)]
+    values = [(t, _event("ProductResult", t, id=i, searchId="s", productId=p, rank=1)) for i, t, p in results]
+    events = [("View", 60.5, "p"), ("Click", 119.999, "p"), ("AddtoCart", 120, "p"), ("Purchase", 121, "p"), ("View", 4.999, "q"), ("Click", 65, "q"), ("Purchase", 65.001, "q")]
+    values += [(t, _event(f"Product{kind}", t, id=f"{kind}{t}", searchId="s", productId=p)) for kind, t, p in events]
+    values = [v for _, v in sorted(values) for _ in range(2)]
+    log = _write_log(spark, values + [_event("ProductSearch", 1000, id="end", results=0)])
+    got = streams.stream_enrich_results(spark, log)
+    want = batch.enrich_results(spark, log).select(*got.columns)
+    assert got.count() == want.count() == 5 and got.exceptAll(want).count() == 0
+
+
+def test_enrichment_parses_the_log_once(spark, sf0001):
+    """Results and interactions come from one pass over the log."""
+    stream = read_landed_table_stream(spark, sf0001, "event_log")
+    assert jobs.enrich_results(stream)._jdf.queryExecution().analyzed().toString().count("StreamingRelation") == 1
+
+
 def test_only_zero_result_searches_close_their_windows(spark, restarts):
     def search(name, seconds, results):
         return _event("ProductSearch", seconds, id=name, results=results)
