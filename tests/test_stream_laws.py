@@ -95,10 +95,29 @@ def test_enrichment_credits_exactly_the_minute_after_each_result(spark, restarts
     assert got.count() == want.count() == 5 and got.exceptAll(want).count() == 0
 
 
-def test_enrichment_parses_the_log_once(spark, sf0001):
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.enrich_results,
+        live.WINDOWED_JOBS["click_through_rate"],
+    ],
+    ids=["enrich_results", "click_through_rate"],
+)
+def test_enrichment_parses_the_log_once(spark, sf0001, job):
     """Results and interactions come from one pass over the log."""
     stream = read_landed_table_stream(spark, sf0001, "event_log")
-    assert jobs.enrich_results(stream)._jdf.queryExecution().analyzed().toString().count("StreamingRelation") == 1
+    assert job(stream)._jdf.queryExecution().analyzed().toString().count("StreamingRelation") == 1
+
+
+@pytest.mark.parametrize("job,batch_job,counts", [("click_through_rate", "click_through_rate", "results")])
+def test_rates_of_longer_windows(spark, funnel_log, job, batch_job, counts):
+    def build(stream):
+        return getattr(jobs, job)(jobs.enrich_results(stream), length="5 minutes")
+
+    folder = streams._run(spark, funnel_log, "test-longer-windows", build)
+    got = streams._read_records(spark, folder, f"{counts} bigint")
+    want = getattr(batch, batch_job)(spark, funnel_log, "5 minutes").select(*got.columns)
+    assert got.collect() == want.collect() and got.count() == 1
 
 
 def test_only_zero_result_searches_close_their_windows(spark, restarts):
