@@ -100,8 +100,9 @@ def test_enrichment_credits_exactly_the_minute_after_each_result(spark, restarts
     [
         jobs.enrich_results,
         live.WINDOWED_JOBS["click_through_rate"],
+        live.WINDOWED_JOBS["ndcg"],
     ],
-    ids=["enrich_results", "click_through_rate"],
+    ids=["enrich_results", "click_through_rate", "ndcg"],
 )
 def test_enrichment_parses_the_log_once(spark, sf0001, job):
     """Results and interactions come from one pass over the log."""
@@ -109,7 +110,7 @@ def test_enrichment_parses_the_log_once(spark, sf0001, job):
     assert job(stream)._jdf.queryExecution().analyzed().toString().count("StreamingRelation") == 1
 
 
-@pytest.mark.parametrize("job,batch_job,counts", [("click_through_rate", "click_through_rate", "results")])
+@pytest.mark.parametrize("job,batch_job,counts", [("click_through_rate", "click_through_rate", "results"), ("ndcg", "ndcg_click", "searches")])
 def test_rates_of_longer_windows(spark, funnel_log, job, batch_job, counts):
     def build(stream):
         return getattr(jobs, job)(jobs.enrich_results(stream), length="5 minutes")
