@@ -101,8 +101,9 @@ def test_enrichment_credits_exactly_the_minute_after_each_result(spark, restarts
         jobs.enrich_results,
         live.WINDOWED_JOBS["click_through_rate"],
         live.WINDOWED_JOBS["ndcg"],
+        live.LIVE_JOBS["stream_enrich_results"].records,
     ],
-    ids=["enrich_results", "click_through_rate", "ndcg"],
+    ids=["enrich_results", "click_through_rate", "ndcg", "live_enriched_records"],
 )
 def test_enrichment_parses_the_log_once(spark, sf0001, job):
     """Results and interactions come from one pass over the log."""
