@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from searchlens import schemas
 from searchlens.functions.json import parse_object
@@ -46,13 +47,14 @@ def _payload_columns(parsed: str, fields: Iterable[str]) -> list[Column]:
 
 
 def parse_payloads(envelopes: DataFrame, fields: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
-    """Parse every envelope's payload once with the schema of all event types.
+    """Parse every envelope's payload once, for the chosen fields of all event types.
 
     Fields an event type lacks come out NULL. The event time is the payload's
     own ``recordedAt``, not the envelope's.
     """
-    keep = list(keep)
-    parsed = envelopes.select(*keep, parse_object(F.col("payload"), schemas.PAYLOAD).alias("_p"))
+    keep, fields = list(keep), list(fields)
+    schema = StructType([schemas.PAYLOAD[name] for name in fields])
+    parsed = envelopes.select(*keep, parse_object(F.col("payload"), schema).alias("_p"))
     return parsed.select(*keep, *_payload_columns("_p", fields))
 
 

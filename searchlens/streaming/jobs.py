@@ -10,6 +10,8 @@ downstream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,7 +81,9 @@ def _typed(env: DataFrame, types, fields) -> DataFrame:
     return decode.parse_payloads(chosen, fields, keep=["eventType", EVENT_TIME])
 
 
-def enrich_results(records: DataFrame, watermark: str = WATERMARK, horizon: str = HORIZON) -> DataFrame:
+def enrich_results(
+    records: DataFrame, watermark: str = WATERMARK, horizon: str = HORIZON, fields: Sequence[str] = schemas.RESULT_FIELDS
+) -> DataFrame:
     """Each result once, with final view, click, cart and purchase flags.
 
     Events of one search and product meet in spans of twice the horizon, one starting every
@@ -89,9 +93,14 @@ def enrich_results(records: DataFrame, watermark: str = WATERMARK, horizon: str
     its second half, which credits the results at most the horizon before it. The log is
     parsed once and no join keeps events. The result is emitted when the watermark passes
     the end of its span, which stays in the rows as the time for later windows.
+
+    ``fields`` are the result fields that later steps read. Others than these and the ids
+    are neither parsed nor kept in the state.
     """
+    ids = ("id", "searchId", "productId")
+    others = [c for c in fields if c not in ids]
     env = watermarked_envelopes(records, watermark)
-    events = _typed(env, [schemas.RESULT, *schemas.INTERACTION_TYPES], schemas.RESULT_FIELDS)
+    events = _typed(env, [schemas.RESULT, *schemas.INTERACTION_TYPES], [*ids, *others])
     is_result = F.col("eventType") == schemas.RESULT
     has_keys = F.col("searchId").isNotNull() & F.col("productId").isNotNull()
     events = events.where(F.when(is_result, F.col("id").isNotNull()).otherwise(has_keys))
@@ -108,7 +117,7 @@ def enrich_results(records: DataFrame, watermark: str = WATERMARK, horizon: str
     # Results without both keys match nothing. They are grouped by their own id, as NULL
     # keys would all go to one state partition.
     own_id = F.when(~has_keys, F.col("id")).alias("_own_id")
-    result = F.struct("id", EVENT_TIME, *[c for c in schemas.RESULT_FIELDS if c != "id"])
+    result = F.struct("id", EVENT_TIME, *others)
     spans = events.groupBy(SPAN, "searchId", "productId", own_id).agg(
         F.array_sort(F.collect_set(F.when(is_result, result))).alias("_results"), *latest, *earliest
     )
@@ -122,7 +131,7 @@ def enrich_results(records: DataFrame, watermark: str = WATERMARK, horizon: str
         return F.coalesce((at <= F.col(f"_latest_{flag}")) | (F.col(f"_earliest_{flag}") <= at + length), F.lit(False)).alias(flag)
 
     found = spans.withColumn("_result", F.explode(F.filter("_results", is_first_copy)))
-    return found.select("_result.*", SPAN, *[is_credited(flag) for flag in FLAGS])
+    return found.select("_result.*", "searchId", "productId", SPAN, *[is_credited(flag) for flag in FLAGS])
 
 
 def _earlier_window(column: str, length: str, *delays: str) -> tuple[Column, Column]:

@@ -25,6 +25,7 @@ QueryStarter = Callable[[DataFrame, dict], "StreamingQuery | list[StreamingQuery
 
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+COUNT_STATE_KEY = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -38,9 +39,10 @@ def state_settings(spark: SparkSession, partitions: int | None = None, store: st
 
     ``partitions`` (default: the cluster's parallelism) fixes a query's shuffle and state
     partitions at its first start. ``store`` is the state store's provider class: RocksDB
-    keeps state off the JVM heap and checkpoints it incrementally.
+    keeps state off the JVM heap and checkpoints it incrementally. It does not count its
+    rows, as it would have to look up every key before each write.
     """
-    settings = {"spark.sql.shuffle.partitions": str(partitions or parallelism(spark))}
+    settings = {"spark.sql.shuffle.partitions": str(partitions or parallelism(spark)), COUNT_STATE_KEY: "false"}
     if store:
         settings[STATE_STORE_KEY] = store
     before = {k: spark.conf.get(k, None) for k in settings}

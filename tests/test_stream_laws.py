@@ -111,6 +111,19 @@ def test_enrichment_parses_the_log_once(spark, sf0001, job):
     assert job(stream)._jdf.queryExecution().analyzed().toString().count("StreamingRelation") == 1
 
 
+@pytest.mark.parametrize(
+    "job,unread",
+    [
+        (live.LIVE_JOBS["stream_enrich_results"].records, ["query", "filters"]),
+    ],
+    ids=["live_enriched_records"],
+)
+def test_enrichment_leaves_out_fields_that_nobody_reads(spark, sf0001, job, unread):
+    """They would be parsed and kept in the state of every result."""
+    plan = job(read_landed_table_stream(spark, sf0001, "event_log"))._jdf.queryExecution().analyzed().toString()
+    assert "productId" in plan and not [name for name in unread if name in plan]
+
+
 @pytest.mark.parametrize("job,batch_job,counts", [("click_through_rate", "click_through_rate", "results"), ("ndcg", "ndcg_click", "searches")])
 def test_rates_of_longer_windows(spark, funnel_log, job, batch_job, counts):
     def build(stream):
