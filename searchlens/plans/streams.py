@@ -70,9 +70,7 @@ def stream_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_click_through_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CTR per one-minute window, chained after streaming enrichment in one query."""
-    out = _run(
-        spark, tables_dir, "stream_click_through_rate", lambda s: jobs.click_through_rate(jobs.enrich_results(s))
-    )
+    out = _run(spark, tables_dir, "stream_click_through_rate", live.WINDOWED_JOBS["click_through_rate"])
     return _read_records(spark, out, "results bigint, viewed bigint, clicked bigint, ctr double")
 
 

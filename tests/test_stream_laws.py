@@ -115,8 +115,9 @@ def test_enrichment_parses_the_log_once(spark, sf0001, job):
     "job,unread",
     [
         (live.LIVE_JOBS["stream_enrich_results"].records, ["query", "filters"]),
+        (live.WINDOWED_JOBS["click_through_rate"], ["query", "userId", "pageType", "appVersion", "rank"]),
     ],
-    ids=["live_enriched_records"],
+    ids=["live_enriched_records", "click_through_rate"],
 )
 def test_enrichment_leaves_out_fields_that_nobody_reads(spark, sf0001, job, unread):
     """They would be parsed and kept in the state of every result."""
