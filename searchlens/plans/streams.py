@@ -76,7 +76,7 @@ def stream_click_through_rate(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_ndcg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean click nDCG per one-minute window, chained after enrichment and per-search sessions."""
-    out = _run(spark, tables_dir, "stream_ndcg", lambda s: jobs.ndcg(jobs.enrich_results(s)))
+    out = _run(spark, tables_dir, "stream_ndcg", live.WINDOWED_JOBS["ndcg"])
     return _read_records(spark, out, "searches bigint, scored bigint, ndcg double")
 
 

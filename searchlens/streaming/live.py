@@ -31,7 +31,7 @@ WINDOWED_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "zero_result_rate": jobs.zero_result_rate,
     "success_rate": jobs.success_rate,
     "click_through_rate": lambda records: jobs.click_through_rate(jobs.enrich_results(records, fields=["id"])),
-    "ndcg": lambda records: jobs.ndcg(jobs.enrich_results(records)),
+    "ndcg": lambda records: jobs.ndcg(jobs.enrich_results(records, fields=["id", "searchId", "rank"])),
 }
 
 

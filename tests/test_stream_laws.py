@@ -116,8 +116,9 @@ def test_enrichment_parses_the_log_once(spark, sf0001, job):
     [
         (live.LIVE_JOBS["stream_enrich_results"].records, ["query", "filters"]),
         (live.WINDOWED_JOBS["click_through_rate"], ["query", "userId", "pageType", "appVersion", "rank"]),
+        (live.WINDOWED_JOBS["ndcg"], ["query", "userId", "pageType", "appVersion"]),
     ],
-    ids=["live_enriched_records", "click_through_rate"],
+    ids=["live_enriched_records", "click_through_rate", "ndcg"],
 )
 def test_enrichment_leaves_out_fields_that_nobody_reads(spark, sf0001, job, unread):
     """They would be parsed and kept in the state of every result."""
