@@ -2,40 +2,70 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from collections.abc import Iterator
-from itertools import islice
+import os
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 SENTENCE_ENDS = (".", "!", "?")
+# Most words are such letters, with or without such marks behind them.
+LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+MARKS = ".,;:!?"
+# Texts are encoded together up to about so many bytes.
+TEXT_BYTES = 1 << 23
 # A longer sentence (code, tables) may also be cut inside, after every so many tokens.
 LONG_SENTENCE = 64
 PIECES = "start long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the tokenizer's model reads each of ``LETTERS``.
+
+    None unless the tokenizer lower-cases them, takes a run of them as one piece, letter by
+    letter, and never joins them with one of ``MARKS`` behind them.
+    """
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    if normalizer is None or splitter is None or normalizer.normalize_str(LETTERS.upper()) != LETTERS:
+        return None
+    if any(set(token.content.lower()) <= set(LETTERS + MARKS) for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    read = {ord(letter): "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) for letter in LETTERS}
+    for mark in MARKS:
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str(LETTERS + mark)]
+        if len(pieces) != 2 or pieces[0] != LETTERS.translate(read):
+            return None
+    return read
+
+
 class WordIds:
     """Token ids of texts, with the ids of each distinct word looked up once.
 
     For tokenizers that drop white space, so that a text's ids are those of its words in a
-    row. The table of words starts anew when it holds ``max_words``.
+    row. Where the tokenizer allows it, "Word," is looked up as "word" and ",", which are
+    far fewer. The table of words starts anew when it holds ``max_words``.
     """
 
     _loaded: dict[str, "WordIds"] = {}
 
     def __init__(self, path: str, max_words: int = 1_000_000):
         self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
+        self.spelling = _spelling(self.tokenizer)
         self._clear()
 
     @classmethod
     def load(cls, path: str) -> "WordIds":
         """The tokenizer of this Python worker, kept from one task to the next."""
         if path not in cls._loaded:
+            # Spark runs a task per core already.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
@@ -43,38 +73,58 @@ class WordIds:
         self.index: dict[str, int] = defaultdict()
         self.index.default_factory = self.index.__len__
         self.ids = np.empty(1 << 16, np.uint32)
-        self.first = np.zeros(1, np.int64)
-        self.ends_sentence = np.empty(0, bool)
-
-    def _learn(self) -> None:
-        words = list(islice(self.index, len(self.ends_sentence), None))
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        ends = self.first[-1] + np.cumsum(sizes)
-        if len(ends) and ends[-1] > len(self.ids):
-            self.ids = np.resize(self.ids, max(2 * len(self.ids), int(ends[-1])))
-        self.ids[self.first[-1] : self.first[-1] + sizes.sum()] = np.fromiter(
-            (i for ids in coded for i in ids), np.uint32, int(sizes.sum())
-        )
+        self.first = np.zeros(1, np.int32)
+
+    def _encode_letters(self, words: list[str]) -> list[list[int]]:
+        tokenize = self.tokenizer.model.tokenize
+        return [[token.id for token in tokenize(word.translate(self.spelling))] for word in words]
+
+    def _encode_any(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _look_up(self, words: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> np.ndarray:
+        """The number of each word in the table, where ``encode`` gives the ids of new ones."""
+        distinct = words.dictionary_encode()
+        known = len(self.index)
+        names = distinct.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.index.__getitem__, names), np.int64, len(names))
+        coded = encode(names[numbers >= known].tolist())
+        ends = self.first[-1] + np.cumsum([len(ids) for ids in coded], dtype=np.int32)
         self.first = np.concatenate([self.first, ends])
-        self.ends_sentence = np.concatenate([self.ends_sentence, [w.endswith(SENTENCE_ENDS) for w in words]]).astype(bool)
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        begin, end = int(self.first[known]), int(self.first[-1])
+        if end > len(self.ids):
+            self.ids = np.resize(self.ids, max(2 * len(self.ids), end))
+        self.ids[begin:end] = np.fromiter(chain.from_iterable(coded), np.uint32, end - begin)
+        return numbers[distinct.indices.to_numpy()]
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        if self.spelling is None:
+            parts = [self._look_up(words, self._encode_any)]
+        else:
+            plain = pc.match_substring_regex(words, f"^[{LETTERS}{LETTERS.upper()}]+[{MARKS}]*$")
+            letters = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words, MARKS)), "")
+            others = pc.if_else(plain, pc.utf8_ltrim(words, LETTERS + LETTERS.upper()), words)
+            parts = [self._look_up(letters, self._encode_letters), self._look_up(others, self._encode_any)]
+        ids = pa.ListArray.from_arrays(self.first, self.ids).take(pa.array(np.stack(parts, axis=1).ravel()))
+        return pa.ListArray.from_arrays(ids.offsets[:: len(parts)], ids.values)
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per text its ids and the positions in them where a sentence ends."""
         # Long words have many ids: both numbers bound the memory of a table that is kept.
         if len(self.index) > self.max_words or self.first[-1] > 8 * self.max_words:
             self._clear()
-        coded = []
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            coded.append(np.fromiter(map(self.index.__getitem__, words), np.int64, len(words)))
-        self._learn()
-        for words in coded:
-            first = self.first[words]
-            ends = np.cumsum(self.first[words + 1] - first)
-            starts = np.concatenate([[0], ends[:-1]])
-            at = np.repeat(first - starts, ends - starts) + np.arange(ends[-1])
-            yield self.ids[at], ends[self.ends_sentence[words]]
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        ends_sentence = np.zeros(len(words.dictionary), bool)
+        for mark in SENTENCE_ENDS:
+            ends_sentence |= pc.ends_with(words.dictionary, mark).to_numpy(zero_copy_only=False)
+        ends_sentence = ends_sentence[words.indices.to_numpy()]
+        coded = self._encode_words(words.dictionary).take(words.indices)
+        ids, ends = coded.values.to_numpy(), coded.offsets.to_numpy().astype(np.int64)
+        of_text = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())]).tolist()
+        for a, b in zip(of_text, of_text[1:]):
+            yield ids[ends[a] : ends[b]], ends[a + 1 : b + 1][ends_sentence[a:b]] - ends[a]
 
 
 def choose_cuts(boundaries: np.ndarray, penalties: np.ndarray, length: int) -> list[int]:
@@ -83,26 +133,25 @@ def choose_cuts(boundaries: np.ndarray, penalties: np.ndarray, length: int) -> l
     ``boundaries`` are the ascending positions where a cut is allowed; the first and last
     are the ends of the run, and neighbours are at most ``length`` apart. A window costs
     its padding, a cut its penalty in tokens. The best predecessor of a position is the
-    cheapest boundary in the window before it, which a monotone queue keeps at its head.
+    cheapest boundary in the window before it. What follows that boundary costs a window
+    more, so it stays the best for all positions in its reach, which are filled in at once.
     """
-    at = boundaries.tolist()
-    penalty = penalties.tolist()
-    cost_at = [0.0] * len(at)
-    back = [0] * len(at)
-    queue: deque[tuple[float, int, int]] = deque([(float(at[0]), at[0], 0)])
-    for i in range(1, len(at)):
-        here = at[i]
-        while queue[0][1] < here - length:
-            queue.popleft()
-        best, _, back[i] = queue[0]
-        cost_at[i] = cost = best + length - here + penalty[i]
-        entry = cost + here
-        while queue and queue[-1][0] >= entry:
-            queue.pop()
-        queue.append((entry, here, i))
-    cuts, i = [], len(at) - 1
+    reachable = np.searchsorted(boundaries, boundaries + length, "right").tolist()
+    earliest = np.searchsorted(boundaries, boundaries - length).tolist()
+    # Cost up to a boundary plus its position: what counts when windows are compared.
+    cost = np.empty(len(boundaries))
+    cost[0] = boundaries[0]
+    back = np.zeros(len(boundaries), np.int64)
+    at = 1
+    while at < len(boundaries):
+        best = at - 1 - int(cost[earliest[at] : at][::-1].argmin())
+        end = reachable[best]
+        cost[at:end] = cost[best] + length + penalties[at:end]
+        back[at:end] = best
+        at = end
+    cuts, i = [], len(boundaries) - 1
     while i:
-        cuts.append(at[i])
+        cuts.append(int(boundaries[i]))
         i = back[i]
     return cuts[::-1]
 
@@ -136,17 +185,18 @@ class _Block:
 
     def _cuts(self, firsts: np.ndarray) -> list[int]:
         sentences = np.concatenate([s + f for s, f in zip(self.sentences, firsts)])
-        soft = np.union1d(firsts, sentences[sentences < self.n_tokens]).astype(np.int64)
-        soft = np.append(soft, self.n_tokens)
+        allowed = np.zeros(self.n_tokens + 1, bool)
+        allowed[firsts] = allowed[sentences] = allowed[-1] = True
+        soft = np.flatnonzero(allowed)
         gaps = np.diff(soft)
         wide = gaps > LONG_SENTENCE
         hard = [np.arange(a + LONG_SENTENCE, a + gap, LONG_SENTENCE) for a, gap in zip(soft[:-1][wide], gaps[wide])]
-        boundaries = np.sort(np.concatenate([soft, *hard])).astype(np.int64)
+        hard = np.concatenate([np.empty(0, np.int64), *hard])
+        boundaries = np.sort(np.concatenate([soft, hard]))
         penalties = np.full(len(boundaries), self.sentence_penalty)
         penalties[np.searchsorted(boundaries, firsts)] = 0
         penalties[-1] = 0
-        for h in hard:
-            penalties[np.searchsorted(boundaries, h)] = self.hard_penalty
+        penalties[np.searchsorted(boundaries, hard)] = self.hard_penalty
         return choose_cuts(boundaries, penalties, self.length)
 
     def pack(self, last: bool) -> tuple["_Block", dict[str, np.ndarray], np.ndarray]:
@@ -233,9 +283,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 4096, end
 
         for batch in batches:
             id_type = batch.schema.field(0).type
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                coded = coder.encode([t or "" for t in part.column(1).to_pylist()])
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+            starts = np.flatnonzero(np.diff(np.cumsum(sizes) // TEXT_BYTES, prepend=-1)).tolist()
+            for at, end in zip(starts, [*starts[1:], batch.num_rows]):
+                part = batch.slice(at, end - at)
+                coded = coder.encode(part.column(1))
                 for doc_id, (tokens, sentences) in zip(part.column(0).to_pylist(), coded):
                     tokens = np.append(tokens, np.uint32(end_id))
                     ids[n_rows], totals[n_rows] = doc_id, len(tokens)

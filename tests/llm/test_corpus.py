@@ -7,7 +7,9 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from searchlens.llm import chat_format, decontamination, line_dedup, near_duplicates, packing, quality_rules, sharding, toxicity, warc, weak_labels
 from searchlens.llm.queries import TOKENIZER
@@ -98,6 +100,26 @@ def test_packing_keeps_every_token_once(docs, texts):
         assert at <= 256
 
 
+def test_spellings_of_a_word_are_tokenised_once():
+    coder = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    texts = ["Été, été. ÉTÉ?! été", "It's <|ENDOFTEXT|> <|endoftext|>, e\u0301té... ΑΣ, 中文.\tA", None]
+    coded = list(coder.encode(pa.array(texts[:1])))
+    assert sorted(coder.index) == ["", ",", ".", "?!", "été"]
+    coded += coder.encode(pa.array(texts[1:]))
+    assert [ids.tolist() for ids, _ in coded] == [coder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+@pytest.mark.parametrize("normalizer", [None, normalizers.Lowercase()])
+def test_words_stay_whole_for_tokenizers_that_need_them(normalizer, tmp_path):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "Word": 1, "word": 2, ",": 3, "Word,": 4, "word,": 5}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    if normalizer:
+        tokenizer.normalizer = normalizer
+    tokenizer.save(str(tmp_path / "words.json"))
+    [(ids, _)] = packing.WordIds(str(tmp_path / "words.json")).encode(pa.array(["Word word, Word,"]))
+    assert ids.tolist() == tokenizer.encode("Word word, Word,").ids
+
+
 def test_cuts_cost_no_more_than_any_others():
     rng = np.random.default_rng(4)
     at = np.concatenate([[0], np.cumsum(rng.integers(1, 9, 14))])
